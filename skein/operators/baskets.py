@@ -136,7 +136,7 @@ def item_occurrences(baskets: DataFrame, items: str = "items") -> DataFrame:
 
 
 def frequent_pairs(baskets: DataFrame, support: float, items: str = "items",
-                   broadcast_limit: int = 2_000_000) -> DataFrame:
+                   broadcast_limit: int = 100_000) -> DataFrame:
     """Pairs of two different items whose pair count reaches ``support``.
 
     A-priori pruning: a pair count n(x, y) sums c_b(x) * c_b(y) over baskets
