@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.operators.relational import top_k_per_group
+from skein.session import ensure_checkpoint_dir
 from skein.sources.delimited import split_fields
 
 STRIPE_TYPE = T.MapType(T.StringType(), T.LongType())
@@ -83,8 +84,10 @@ def cooccurrence_stripes(baskets: DataFrame, items: str = "items") -> DataFrame:
     """
     counts = stripe_counts(baskets, items, keep_lone=True)
     entry = F.when(F.col("partner").isNotNull(), F.struct("partner", "n"))
+    # Entries are sorted by partner so a stripe's key order is deterministic.
+    entries = F.array_sort(F.collect_list(entry))
     return (counts.groupBy("item")
-                  .agg(F.map_from_entries(F.collect_list(entry)).cast(STRIPE_TYPE).alias("stripe")))
+                  .agg(F.map_from_entries(entries).cast(STRIPE_TYPE).alias("stripe")))
 
 
 def stripes_to_counts(stripes: DataFrame) -> DataFrame:
@@ -147,7 +150,9 @@ def frequent_pairs(baskets: DataFrame, support: float, items: str = "items",
     bounded by (total occurrences * R / support) whatever the data size, and
     is broadcast only when its counted size is within ``broadcast_limit``.
     """
-    occ = item_occurrences(baskets, items)
+    ensure_checkpoint_dir(baskets.sparkSession)
+    # One row per item; read three times below, so it is materialized once.
+    occ = item_occurrences(baskets, items).checkpoint(eager=True)
     stats = occ.agg(F.max("most").alias("r")).first()
     most = stats["r"] or 0
     candidates = occ.filter(F.col("occ") * F.lit(most) >= F.lit(support)).select("item")

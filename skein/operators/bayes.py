@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import STOP_WORDS, remove_stop_words, tokenize
-from skein.operators.relational import global_rank
+from skein.operators.relational import global_rank, union_distinct
 
 # Weight of a token the model has never seen, in both classes.
 UNKNOWN_WEIGHT = 1e-10
@@ -101,9 +101,17 @@ def fit(train: DataFrame, stop_words=STOP_WORDS) -> NaiveBayesModel:
 
 
 def vocabulary(train: DataFrame, stop_words=STOP_WORDS) -> DataFrame:
-    """Distinct non-stop-word tokens of the training messages."""
-    return (train.select(F.explode(remove_stop_words("tokens", stop_words)).alias("word"))
-                 .distinct())
+    """Distinct non-stop-word tokens of the training messages.
+
+    The union of the spam vocabulary and the ham vocabulary; each side is
+    de-duplicated before the union, so a common word crosses the shuffle
+    once per side at most.
+    """
+    words = train.select("is_spam",
+                         F.explode(remove_stop_words("tokens", stop_words)).alias("word"))
+    spam = words.filter(F.col("is_spam")).select("word").distinct()
+    ham = words.filter(~F.col("is_spam")).select("word").distinct()
+    return union_distinct(spam, ham)
 
 
 def token_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ the lineage and lets a lost executor recompute at most one round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,11 +51,15 @@ def edges(graph: DataFrame) -> DataFrame:
     return graph.select(F.col("id").alias("src"), "dst")
 
 
-def in_degrees(edge_df: DataFrame) -> DataFrame:
-    """Distinct replying posts per non-null parent: ``(id, in_degree)``."""
-    return (edge_df.filter(F.col("dst").isNotNull())
-                   .groupBy(F.col("dst").alias("id"))
-                   .agg(F.count_distinct("src").alias("in_degree")))
+def in_degrees(edge_df: DataFrame, keep_null: bool = False) -> DataFrame:
+    """Distinct replying posts per parent: ``(id, in_degree)``.
+
+    Posts with no replies are absent.  The null parent (posts that reply to
+    nothing) is left out unless ``keep_null``.
+    """
+    edges_in = edge_df if keep_null else edge_df.filter(F.col("dst").isNotNull())
+    return (edges_in.groupBy(F.col("dst").alias("id"))
+                    .agg(F.count_distinct("src").alias("in_degree")))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -102,7 +107,11 @@ def component_labels(links: DataFrame, max_rounds: int = 64) -> DataFrame:
               .distinct())
     e = e.checkpoint(eager=True)
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        # The small star reads the large star's edges three times; keep them
+        # once instead of recomputing them for every read.
+        large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
+        e = _small_star(large).checkpoint(eager=True)
+        large.unpersist()
         if _is_star_forest(e):
             return e.select(F.col("u").alias("node"), F.col("v").alias("component"))
     raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")

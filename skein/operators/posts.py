@@ -21,7 +21,8 @@ def mention_predicate(lexicon: Sequence[str], locations: Sequence[str], lang: st
     a location term) and the post language matches and the text mentions a
     lexicon term.  ``sql``: both languages match; lexicon and location play
     no part.  ``rdd``: (both languages match) or (the location equals a
-    location term exactly and the text mentions a term).  Nulls never match.
+    location term exactly and the text mentions a term).  Nulls never match
+    (the predicate is null or false for them).
     """
     acct = F.col("account_language") == F.lit(lang)
     post = F.col("tweet_language") == F.lit(lang)
@@ -36,7 +37,9 @@ def mention_predicate(lexicon: Sequence[str], locations: Sequence[str], lang: st
         cond = (acct & post) | (exact & mentions)
     else:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    return F.coalesce(cond, F.lit(False))
+    # Used as a filter, where null already means "drop"; left bare so the
+    # equality tests on the language columns reach the Parquet scan.
+    return cond
 
 
 def mention_counts(posts: DataFrame, lexicon: Sequence[str], locations: Sequence[str],

@@ -90,7 +90,7 @@ def filter_values(df: DataFrame, conditions: Mapping[str, object],
     cond = tests[0]
     for t in tests[1:]:
         cond = (cond & t) if combine == "and" else (cond | t)
-    return df.filter(F.coalesce(cond, F.lit(False)))
+    return df.filter(cond)
 
 
 def inner_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFrame:
@@ -195,6 +195,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                   .drop("_part", "_row", "_pos", "_offset"))
 
 
+def union_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows present in either input, each once (SQL ``UNION``)."""
+    return left.unionByName(right).distinct()
+
+
 def union_tagged(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables of different shapes by column name, keeping duplicates."""
     tables = list(tables)

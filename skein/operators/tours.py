@@ -1,0 +1,153 @@
+"""Genetic search for a short closed tour through every city of a graph.
+
+An island model: the population is split into islands, each a Spark group.
+Within an epoch every island evolves on its own for a number of
+generations (tournament selection, order crossover, swap mutation, the best
+tour kept); between epochs the best tours of each island migrate to the
+next island in a ring, which is a shuffle of a few rows per island.  The
+population is checkpointed after each epoch, so a lost executor costs at
+most one epoch of one island.
+
+The tour cost needs the weight of any city pair, so every island reads the
+full weight matrix; it is broadcast only when its size is within
+``MAX_MATRIX_BYTES``.  A missing pair makes a tour infeasible: it is ranked
+behind every feasible tour and reported with a null cost.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from skein.operators.routes import undirected_edges
+from skein.session import ensure_checkpoint_dir
+
+MAX_MATRIX_BYTES = 256 * 1024 * 1024
+
+POPULATION_SCHEMA = T.StructType([
+    T.StructField("island", T.IntegerType()),
+    T.StructField("tour", T.ArrayType(T.LongType())),
+    T.StructField("cost", T.DoubleType()),
+])
+
+
+def weight_matrix(edges: DataFrame):
+    """``(cities, weights)``: sorted city ids and the symmetric weight matrix.
+
+    Missing pairs are infinite.  Raises when the matrix would exceed the
+    broadcast limit.
+    """
+    e = undirected_edges(edges)
+    cities = sorted(r[0] for r in e.select(F.explode(F.array("x", "y")).alias("c"))
+                    .distinct().collect())
+    if len(cities) ** 2 * 8 > MAX_MATRIX_BYTES:
+        raise ValueError(f"{len(cities)} cities: weight matrix too large to broadcast")
+    index = {c: i for i, c in enumerate(cities)}
+    w = np.full((len(cities), len(cities)), np.inf)
+    for x, y, weight in e.collect():
+        w[index[x], index[y]] = w[index[y], index[x]] = float(weight)
+    return np.array(cities, dtype=np.int64), w
+
+
+def tour_costs(pop: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Closed-tour cost of each row of city positions (inf when a pair is missing)."""
+    return w[pop, np.roll(pop, -1, axis=1)].sum(axis=1)
+
+
+def order_crossover(p1: np.ndarray, p2: np.ndarray, rng) -> np.ndarray:
+    """Keep a slice of the first parent; fill the rest in the second parent's order."""
+    n = len(p1)
+    a, b = sorted(rng.choice(n + 1, 2, replace=False))
+    middle = p1[a:b]
+    taken = np.zeros(n, dtype=bool)
+    taken[middle] = True
+    rest = np.roll(p2, -b)
+    rest = rest[~taken[rest]]
+    child = np.empty(n, dtype=p1.dtype)
+    child[a:b] = middle
+    tail = n - b
+    child[b:] = rest[:tail]
+    child[:a] = rest[tail:]
+    return child
+
+
+def evolve(pop: np.ndarray, w: np.ndarray, generations: int, rng, tournament: int = 3,
+           crossover: float = 0.9, mutation: float = 0.2, elite: int = 1) -> np.ndarray:
+    """Run the genetic search on one island's population of city-position rows."""
+    size, n = pop.shape
+    finite = np.where(np.isinf(w), 0.0, w)
+    penalty = finite.max() * n + 1.0
+    for _ in range(generations):
+        cost = np.where(np.isinf(tour_costs(pop, w)), penalty + tour_costs(pop, finite),
+                        tour_costs(pop, w))
+        order = np.argsort(cost, kind="stable")
+        nxt = [pop[i].copy() for i in order[:elite]]
+
+        def pick():
+            entrants = rng.choice(size, tournament, replace=True)
+            return pop[entrants[np.argmin(cost[entrants])]]
+
+        while len(nxt) < size:
+            a, b = pick(), pick()
+            child = order_crossover(a, b, rng) if rng.random() < crossover else a.copy()
+            if n > 1 and rng.random() < mutation:
+                i, j = rng.choice(n, 2, replace=False)
+                child[i], child[j] = child[j], child[i]
+            nxt.append(child)
+        pop = np.array(nxt)
+    return pop
+
+
+def _island_step(bc, generations: int, seed: int, epoch: int):
+    def step(frame: pd.DataFrame) -> pd.DataFrame:
+        cities, w = bc.value
+        index = {int(c): i for i, c in enumerate(cities)}
+        island = int(frame["island"].iloc[0])
+        rng = np.random.default_rng([seed, epoch, island])
+        pop = np.array([[index[int(c)] for c in tour] for tour in frame["tour"]], dtype=np.int64)
+        pop = evolve(pop, w, generations, rng)
+        cost = tour_costs(pop, w)
+        return pd.DataFrame({"island": island,
+                             "tour": [cities[row].tolist() for row in pop],
+                             "cost": cost})
+
+    return step
+
+
+def genetic_tour_search(edges: DataFrame, islands: int = 8, population: int = 64,
+                        epochs: int = 5, generations: int = 40, migrants: int = 2,
+                        seed: int = 11) -> DataFrame:
+    """Best tour found on each island: ``(island, cost, tour)``, cheapest first.
+
+    cost is null when the tour uses a pair missing from the graph.
+    """
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    cities, w = weight_matrix(edges)
+    if len(cities) == 0:
+        return spark.createDataFrame([], "island int, cost bigint, tour array<bigint>")
+    bc = spark.sparkContext.broadcast((cities, w))
+    rng = np.random.default_rng(seed)
+    start = [(i, [int(c) for c in rng.permutation(cities)], None)
+             for i in range(islands) for _ in range(population)]
+    pop = spark.createDataFrame(start, POPULATION_SCHEMA).repartition(islands, "island")
+    by_cost = Window.partitionBy("island").orderBy(F.col("cost").asc(), F.col("tour").asc())
+    for epoch in range(epochs):
+        pop = (pop.groupBy("island")
+                  .applyInPandas(_island_step(bc, generations, seed, epoch), POPULATION_SCHEMA)
+                  .checkpoint(eager=True))
+        if epoch == epochs - 1 or islands == 1:
+            continue
+        ranked = pop.withColumn("_r", F.row_number().over(by_cost))
+        stay = ranked.filter(F.col("_r") <= population - migrants)
+        move = (ranked.filter(F.col("_r") <= migrants)
+                      .withColumn("island", F.pmod(F.col("island") + 1, F.lit(islands))))
+        pop = stay.unionByName(move).drop("_r")
+    best = pop.withColumn("_r", F.row_number().over(by_cost)).filter(F.col("_r") == 1)
+    return best.select("island",
+                       F.when(F.col("cost") < F.lit(float("inf")), F.col("cost"))
+                        .cast("long").alias("cost"),
+                       "tour").orderBy(F.col("cost").asc_nulls_last(), "island")

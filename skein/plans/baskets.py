@@ -75,7 +75,7 @@ _STRIPES_CTE = _BASKETS_CTE + """, d AS (
 COOCCURRENCE_STRIPES_SQL = "WITH " + _STRIPES_CTE + """
 SELECT i.item,
        CASE WHEN count(sc.partner) = 0 THEN MAP {}
-            ELSE map_from_entries(list(struct_pack(k := sc.partner, v := sc.n))
+            ELSE map_from_entries(list(struct_pack(k := sc.partner, v := sc.n) ORDER BY sc.partner)
                                   FILTER (WHERE sc.partner IS NOT NULL)) END AS stripe
 FROM (SELECT DISTINCT item FROM e) i LEFT JOIN sc ON i.item = sc.item
 GROUP BY i.item

@@ -1,0 +1,51 @@
+"""Genetic tour search: valid tours, costs that agree with route costing, optimum on small graphs."""
+
+from __future__ import annotations
+
+from itertools import permutations
+
+import numpy as np
+
+from skein.operators import routes, tours
+
+
+def _complete_graph(spark, n, seed, missing=()):
+    rng = np.random.default_rng(seed)
+    rows = [(a, b, int(rng.integers(1, 100))) for a in range(n) for b in range(a + 1, n)
+            if (a, b) not in missing]
+    return spark.createDataFrame(rows, "a bigint, b bigint, weight bigint"), rows
+
+
+def _brute_force(n, rows):
+    w = {}
+    for a, b, x in rows:
+        w[(a, b)] = w[(b, a)] = x
+    best = None
+    for rest in permutations(range(1, n)):
+        tour = (0,) + rest
+        legs = list(zip(tour, tour[1:] + (0,)))
+        if all(leg in w for leg in legs):
+            cost = sum(w[leg] for leg in legs)
+            best = cost if best is None else min(best, cost)
+    return best
+
+
+def test_finds_the_optimum_of_a_small_graph(spark):
+    edges, rows = _complete_graph(spark, 7, seed=3, missing={(0, 1)})
+    out = tours.genetic_tour_search(edges, islands=4, population=32, epochs=3,
+                                    generations=30, seed=5).collect()
+    assert len(out) == 4
+    for r in out:
+        assert sorted(r.tour) == list(range(7))
+    best = out[0]
+    assert best.cost == _brute_force(7, rows)
+    plans = spark.createDataFrame([(1, 1, best.tour)], "group_id bigint, route_id bigint, stops array<bigint>")
+    assert routes.route_costs(plans, edges).first().cost == best.cost
+
+
+def test_order_crossover_keeps_a_permutation():
+    rng = np.random.default_rng(0)
+    for _ in range(200):
+        n = int(rng.integers(2, 12))
+        child = tours.order_crossover(rng.permutation(n), rng.permutation(n), rng)
+        assert sorted(child.tolist()) == list(range(n))
