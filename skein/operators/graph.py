@@ -194,3 +194,52 @@ def most_replied(posts_graph: DataFrame, posts: DataFrame, k: int = 1) -> DataFr
                     .dropDuplicates(["id"]))
     return details.select("id", "userid", "tweet_text", "reply_count", "in_degree",
                           (F.col("reply_count") == F.col("in_degree")).alias("complete"))
+
+
+def reply_depths(graph: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Distance of every post from the root of its reply chain.
+
+    ``(id, userid, root_id, depth)``: the root is the first node without a
+    parent when following parent links (a post with a null parent, depth 0,
+    or a parent missing from the data); a post in or below a cycle has no
+    root, so both are null.
+
+    Pointer doubling: each round replaces every unfinished post's ancestor
+    by that ancestor's ancestor and adds the two distances, so round k
+    finishes every post within 2^k hops of its root.  Depths are contiguous
+    along a chain, so a round that finishes nothing more leaves only posts
+    that lead into a cycle.  The per-round table is checkpointed.
+    """
+    spark = graph.sparkSession
+    ensure_checkpoint_dir(spark)
+    posts = graph.select("id", "dst")
+    # The reach of a post: its current ancestor, the hops to it, and whether
+    # that ancestor is a root.  A parent that is not a post is a root.
+    present = posts.select(F.col("id").alias("dst"), F.lit(True).alias("_present"),
+                           F.col("dst").isNull().alias("_parent_is_root"))
+    reach = (posts.join(present, "dst", "left")
+                  .select("id",
+                          F.coalesce("dst", "id").alias("anc"),
+                          F.when(F.col("dst").isNull(), F.lit(0)).otherwise(F.lit(1))
+                           .cast("long").alias("hops"),
+                          (F.col("dst").isNull() | F.col("_present").isNull()
+                           | F.coalesce("_parent_is_root", F.lit(False))).alias("done")))
+    reach = reach.checkpoint(eager=True)
+    open_rows = reach.filter(~F.col("done")).count()
+    for _ in range(max_rounds):
+        if open_rows == 0:
+            break
+        step = reach.select(F.col("id").alias("anc"), F.col("anc").alias("_anc2"),
+                            F.col("hops").alias("_hops2"), F.col("done").alias("_done2"))
+        moved = (reach.filter(~F.col("done")).join(step, "anc", "left")
+                      .select("id", F.col("_anc2").alias("anc"),
+                              (F.col("hops") + F.col("_hops2")).alias("hops"),
+                              F.col("_done2").alias("done")))
+        reach = reach.filter(F.col("done")).unionByName(moved).checkpoint(eager=True)
+        still_open = reach.filter(~F.col("done")).count()
+        if still_open == open_rows:
+            break
+        open_rows = still_open
+    result = reach.select("id", F.when(F.col("done"), F.col("anc")).alias("root_id"),
+                          F.when(F.col("done"), F.col("hops")).alias("depth"))
+    return graph.select("id", "userid").join(result, "id", "left")

@@ -74,6 +74,11 @@ def thread_starter(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.thread_roots(labelled, sizes, STARTER_RANKS)
 
 
+def thread_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many replies deep each post sits below the root of its chain."""
+    return ops.reply_depths(reply_graph(spark, data_dir))
+
+
 def run_thread_job(spark: SparkSession, source: str, out_dir: str, n: int = 1) -> DataFrame:
     """Whole thread job: clean the raw export, label threads, store the n-th largest.
 
@@ -183,3 +188,15 @@ FROM chosen LEFT JOIN roots ON chosen.component = roots.component
 """
 
 LARGEST_THREAD_JOB_SQL = NTH_THREAD_MEMBERS_SQL
+
+THREAD_DEPTHS_SQL = "WITH RECURSIVE " + _GRAPH_CTE + """,
+d(id, root_id, depth) AS (
+  SELECT id, id, 0 FROM g WHERE dst IS NULL
+  UNION ALL
+  SELECT id, dst, 1 FROM g WHERE dst IS NOT NULL AND dst NOT IN (SELECT id FROM g)
+  UNION ALL
+  SELECT g.id, d.root_id, d.depth + 1 FROM g JOIN d ON g.dst = d.id
+)
+SELECT g.id, g.userid, d.root_id, CAST(d.depth AS BIGINT) AS depth
+FROM g LEFT JOIN d ON g.id = d.id
+"""

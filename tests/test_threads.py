@@ -20,6 +20,7 @@ CASES = [
     (plans.nth_thread_members, plans.NTH_THREAD_MEMBERS_SQL),
     (plans.thread_starter, plans.THREAD_STARTER_SQL),
     (plans.largest_thread_job, plans.LARGEST_THREAD_JOB_SQL),
+    (plans.thread_depths, plans.THREAD_DEPTHS_SQL),
 ]
 
 
@@ -110,3 +111,29 @@ def test_thread_job_reports_sizes(spark, sf_small, scratch):
     plans.run_thread_job(spark, table_path(sf_small, "posts"), out).count()
     expected = [r[1] for r in duckdb_rows(sf_small, plans.THREAD_SIZES_SQL + " ORDER BY rank LIMIT 3")]
     assert plans.largest_thread_sizes(spark, out) == expected
+
+
+def _walk_depths(rows):
+    parent = {BASE + i: (None if p is None or isinstance(p, str) else BASE + p) for i, _, p in rows
+              if p is None or not isinstance(p, str)}
+    out = {}
+    for x in parent:
+        seen, cur, hops = set(), x, 0
+        while cur in parent and parent[cur] is not None and cur not in seen:
+            seen.add(cur)
+            cur, hops = parent[cur], hops + 1
+        if cur in seen:
+            out[x] = (None, None)
+        else:
+            out[x] = (cur, hops)
+    return out
+
+
+def test_depths_against_a_walk(spark):
+    rows = [(i, "chain", i - 1) for i in range(1, 1500)]
+    rows += [(5001, "c", 5002), (5002, "c", 5001), (5003, "c", 5002)]
+    rows += [(7000, "star", None)] + [(7000 + i, "s", 7000) for i in range(1, 50)]
+    rows += [(8000, "x", 7999), (8001, "y", 8000)]
+    graph = ops.post_graph(_posts(spark, rows))
+    got = {r.id: (r.root_id, r.depth) for r in ops.reply_depths(graph).collect()}
+    assert got == _walk_depths(rows)
