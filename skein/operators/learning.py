@@ -14,7 +14,7 @@ tensors of a third-order Taylor model of the gradient,
     grad(theta0 + d) ~= (1/m) sum_i a_i (s_i + s'_i (a_i.d) + s''_i (a_i.d)^2 / 2
                                           + s'''_i (a_i.d)^3 / 6 - y_i),
 
-with s = sigmoid(a_i . theta0).  The driver then takes the exact update rule
+with s = sigmoid(a_i . theta0).  The Spark driver then takes the exact update rule
 on that model for up to ``segment`` steps and starts the next pass at the
 point reached.  Every pass also yields the exact gradient at its centre,
 which is compared with what the previous model predicted there: when the

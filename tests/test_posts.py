@@ -34,7 +34,7 @@ def test_matches_sql_odd(spark, odd_dir, job, sql):
     check_against_sql(job(spark, odd_dir), odd_dir, sql)
 
 
-def test_three_modes_on_fixture(spark):
+def test_three_modes_on_hand_built_posts(spark):
     # Made-up accounts and texts: each mode crowns a different user.
     rows = ([("u1", "ru", "ru", "Казань", "привет")] * 3
             + [("u2", "en", "bg", "Россия", "Трамп")] * 4

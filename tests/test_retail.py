@@ -43,7 +43,7 @@ def test_pattern_law(spark, sf_medium):
     assert {r.customer_id for r in rows if r.pattern == "J.*"} == prefix
 
 
-def test_fixture_answers(spark, tmp_path):
+def test_hand_built_answers(spark, tmp_path):
     """A hand-built example: boundary day, malformed dates, shared name and price."""
     from pyspark.sql import functions as F
 
