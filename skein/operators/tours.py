@@ -41,13 +41,14 @@ def weight_matrix(edges: DataFrame):
     broadcast limit.
     """
     e = undirected_edges(edges)
-    cities = sorted(r[0] for r in e.select(F.explode(F.array("x", "y")).alias("c"))
-                    .distinct().collect())
-    if len(cities) ** 2 * 8 > MAX_MATRIX_BYTES:
-        raise ValueError(f"{len(cities)} cities: weight matrix too large to broadcast")
+    n_cities = e.select(F.explode(F.array("x", "y")).alias("c")).distinct().count()
+    if n_cities ** 2 * 8 > MAX_MATRIX_BYTES:
+        raise ValueError(f"{n_cities} cities: weight matrix too large to broadcast")
+    rows = e.collect()
+    cities = sorted({r.x for r in rows} | {r.y for r in rows})
     index = {c: i for i, c in enumerate(cities)}
     w = np.full((len(cities), len(cities)), np.inf)
-    for x, y, weight in e.collect():
+    for x, y, weight in rows:
         w[index[x], index[y]] = w[index[y], index[x]] = float(weight)
     return np.array(cities, dtype=np.int64), w
 
@@ -133,10 +134,12 @@ def genetic_tour_search(edges: DataFrame, islands: int = 8, population: int = 64
     rng = np.random.default_rng(seed)
     start = [(i, [int(c) for c in rng.permutation(cities)], None)
              for i in range(islands) for _ in range(population)]
-    pop = spark.createDataFrame(start, POPULATION_SCHEMA).repartition(islands, "island")
+    pop = spark.createDataFrame(start, POPULATION_SCHEMA)
     by_cost = Window.partitionBy("island").orderBy(F.col("cost").asc(), F.col("tour").asc())
     for epoch in range(epochs):
-        pop = (pop.groupBy("island")
+        # One island per task: an explicit partition count is never merged
+        # by adaptive execution, and the grouping reuses this partitioning.
+        pop = (pop.repartitionByRange(islands, "island").groupBy("island")
                   .applyInPandas(_island_step(bc, generations, seed, epoch), POPULATION_SCHEMA)
                   .checkpoint(eager=True))
         if epoch == epochs - 1 or islands == 1:
