@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 from skein.operators.routes import undirected_edges
 from skein.session import ensure_checkpoint_dir
 
-MAX_MATRIX_BYTES = 256 * 1024 * 1024
+MAX_MATRIX_BYTES = 64 * 1024 * 1024
 
 POPULATION_SCHEMA = T.StructType([
     T.StructField("island", T.IntegerType()),
@@ -44,13 +44,17 @@ def weight_matrix(edges: DataFrame):
     n_cities = e.select(F.explode(F.array("x", "y")).alias("c")).distinct().count()
     if n_cities ** 2 * 8 > MAX_MATRIX_BYTES:
         raise ValueError(f"{n_cities} cities: weight matrix too large to broadcast")
-    rows = e.collect()
-    cities = sorted({r.x for r in rows} | {r.y for r in rows})
-    index = {c: i for i, c in enumerate(cities)}
+    # At most n_cities^2 / 2 rows, fetched as Arrow columns rather than rows.
+    table = e.toArrow()
+    x = table.column("x").to_numpy()
+    y = table.column("y").to_numpy()
+    weight = table.column("weight").to_numpy().astype(float)
+    cities = np.unique(np.concatenate([x, y])).astype(np.int64)
+    xi, yi = np.searchsorted(cities, x), np.searchsorted(cities, y)
     w = np.full((len(cities), len(cities)), np.inf)
-    for x, y, weight in rows:
-        w[index[x], index[y]] = w[index[y], index[x]] = float(weight)
-    return np.array(cities, dtype=np.int64), w
+    w[xi, yi] = weight
+    w[yi, xi] = weight
+    return cities, w
 
 
 def tour_costs(pop: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -105,10 +109,10 @@ def evolve(pop: np.ndarray, w: np.ndarray, generations: int, rng, tournament: in
 def _island_step(bc, generations: int, seed: int, epoch: int):
     def step(frame: pd.DataFrame) -> pd.DataFrame:
         cities, w = bc.value
-        index = {int(c): i for i, c in enumerate(cities)}
         island = int(frame["island"].iloc[0])
         rng = np.random.default_rng([seed, epoch, island])
-        pop = np.array([[index[int(c)] for c in tour] for tour in frame["tour"]], dtype=np.int64)
+        pop = np.searchsorted(cities, np.stack([np.asarray(t, dtype=np.int64)
+                                                for t in frame["tour"]]))
         pop = evolve(pop, w, generations, rng)
         cost = tour_costs(pop, w)
         return pd.DataFrame({"island": island,
