@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skein.functions.ids import parent_id, valid_parent_id
 from skein.functions.text import mentions_any
 from skein.operators import posts as ops
-from skein.operators.relational import count_by, count_distinct_by, top_k
+from skein.operators.relational import count_by, count_distinct_by, filter_values, top_k
 from skein.session import job_folder
-from skein.sources.tables import POSTS_SCHEMA, read_table
+from skein.sources.tables import POSTS_SCHEMA, read_table, table_path
 
 # Lexicon of politicians' surnames (lower-case stems), the location terms and
 # the language code used by the mention ranking.
@@ -40,7 +41,6 @@ SELECT tweetid, userid, in_reply_to_tweetid FROM posts WHERE {_VALID}
 
 def posts_filter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts in Russian by accounts whose language is Russian."""
-    from skein.operators.relational import filter_values
     return (filter_values(posts(spark, data_dir),
                           {"account_language": LANGUAGE, "tweet_language": LANGUAGE})
             .select("tweetid", "userid"))
@@ -175,13 +175,11 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _clean_schema():
-    from pyspark.sql import types as T
     return T.StructType(list(POSTS_SCHEMA.fields) + [T.StructField("parent_id", T.LongType())])
 
 
 def posts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch ingest of the post export; returns the clean table."""
-    from skein.sources.tables import table_path
     out_dir = job_folder(spark, "posts_ingest", data_dir)
     return ingest_posts(spark, table_path(data_dir, "posts"), out_dir)
 

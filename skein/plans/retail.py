@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skein.operators import relational as rel
 from skein.operators.retail import product_id_totals as _id_totals
 from skein.operators.retail import product_totals
 from skein.session import job_folder
 from skein.sources import delimited, warehouse
-from skein.sources.tables import (RETAIL_ORDERS_SCHEMA, read_table)
+from skein.sources.tables import RETAIL_ORDERS_SCHEMA, read_table
 
 # The report constants: the customer surname, the name prefix, the two
 # whole-name patterns, the order cut-off day and the price bound.
@@ -206,7 +207,6 @@ def retail_tagged_split(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{folder}/mixed"
     tagged_lines(spark, data_dir).select("line").write.mode("overwrite").text(path)
     order_schema = RETAIL_ORDERS_SCHEMA.fields[1:]
-    from pyspark.sql import types as T
     tables = delimited.read_tagged_records(spark, path, {"order": T.StructType(order_schema)})
     return tables["order"]
 
@@ -254,7 +254,6 @@ def append_orders(batch: DataFrame, table_location: str, batch_id: str) -> DataF
     """
     rows = batch.filter(F.col("type") == F.lit("order")).select(*ORDER_COLUMNS)
     warehouse.append_batch(rows, table_location, batch_id)
-    from pyspark.sql import types as T
     return warehouse.read_committed(batch.sparkSession, table_location,
                                     T.StructType(RETAIL_ORDERS_SCHEMA.fields[1:]))
 
@@ -278,9 +277,6 @@ def retail_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per report with the number of rows written, counted
     while writing.
     """
-    from pyspark.sql import Observation
-    from pyspark.sql import types as T
-
     folder = job_folder(spark, "retail_query_suite", data_dir)
     root = f"{folder}/warehouse"
     load_retail_warehouse(spark, data_dir, root)
