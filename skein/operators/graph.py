@@ -62,16 +62,6 @@ def in_degrees(edge_df: DataFrame, keep_null: bool = False) -> DataFrame:
                     .agg(F.count_distinct("src").alias("in_degree")))
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    """Link every neighbour larger than u to the smallest node of u's neighbourhood."""
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.filter(F.col("v") > F.col("u"))
-                .join(low, "u")
-                .select(F.col("v").alias("u"), F.col("m").alias("v"))
-                .distinct())
-
-
 def _small_star(e: DataFrame) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     down = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
@@ -83,21 +73,21 @@ def _small_star(e: DataFrame) -> DataFrame:
     return neighbours.unionByName(centre).distinct()
 
 
-def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge points from a leaf with one edge to a node with none."""
-    ends = (e.select(F.col("u").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("inn"))
-             .unionByName(e.select(F.col("v").alias("node"), F.lit(0).alias("out"),
-                                   F.lit(1).alias("inn"))))
-    per_node = ends.groupBy("node").agg(F.sum("out").alias("out"), F.sum("inn").alias("inn"))
-    bad = per_node.filter((F.col("out") > 1) | ((F.col("out") > 0) & (F.col("inn") > 0)))
-    return bad.limit(1).count() == 0
-
-
 def component_labels(links: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Smallest node id of each linked node's component: ``(node, component)``.
 
     ``links`` holds ``(u, v)`` pairs of node ids (direction is ignored).
     Nodes without links do not appear; they are their own component.
+
+    Each round starts with one aggregation per node over its neighbours:
+    the smallest neighbour (for the large star) and the numbers of smaller
+    and larger neighbours.  Those counts also tell when to stop: the edges
+    form a star forest, each edge leading from a node with one edge to a
+    node with none, exactly when no node has two smaller neighbours or both
+    a smaller and a larger one.  The large star then links every larger
+    neighbour of u to that minimum (at most one row per edge, so duplicates
+    are left for the small star's de-duplication), and the small star's
+    edges are checkpointed as the next round's input.
     """
     spark = links.sparkSession
     ensure_checkpoint_dir(spark)
@@ -106,14 +96,26 @@ def component_labels(links: DataFrame, max_rounds: int = 64) -> DataFrame:
               .select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
               .distinct())
     e = e.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        # The small star reads the large star's edges three times; keep them
-        # once instead of recomputing them for every read.
-        large = _large_star(e).persist(StorageLevel.MEMORY_AND_DISK)
+    for _ in range(max_rounds + 1):
+        both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        stats = (both.groupBy("u")
+                     .agg(F.min("v").alias("low"),
+                          F.count_if(F.col("v") < F.col("u")).alias("down"),
+                          F.count_if(F.col("v") > F.col("u")).alias("up"))
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+        unfinished = stats.filter((F.col("down") > 1) | ((F.col("down") > 0) & (F.col("up") > 0)))
+        if unfinished.limit(1).count() == 0:
+            stats.unpersist()
+            return e.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        low = stats.select("u", F.least("low", "u").alias("m"))
+        large = (both.filter(F.col("v") > F.col("u")).join(low, "u")
+                     .select(F.col("v").alias("u"), F.col("m").alias("v"))
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+        # The small star reads the large star's edges more than once; they
+        # are kept rather than recomputed for each read.
         e = _small_star(large).checkpoint(eager=True)
         large.unpersist()
-        if _is_star_forest(e):
-            return e.select(F.col("u").alias("node"), F.col("v").alias("component"))
+        stats.unpersist()
     raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")
 
 
