@@ -15,8 +15,9 @@ tensors of a third-order Taylor model of the gradient,
                                           + s'''_i (a_i.d)^3 / 6 - y_i),
 
 with s = sigmoid(a_i . theta0).  The Spark driver then takes the exact update rule
-on that model for up to ``segment`` steps and starts the next pass at the
-point reached.  Every pass also yields the exact gradient at its centre,
+on that model for a segment of steps (``segment`` at first, doubling up to
+``max_segment`` while the model stays far more accurate than needed) and
+starts the next pass at the point reached.  Every pass also yields the exact gradient at its centre,
 which is compared with what the previous model predicted there: when the
 two differ by more than ``model_tolerance`` the segment is retaken from its
 start with half the length.  A stop is only accepted after the exact
@@ -240,7 +241,7 @@ def _moment_pass(blocks, theta: np.ndarray) -> _TaylorModel:
 
 def fit_logistic(df: DataFrame, features: Sequence[str], label: str, alpha: float = 1e-3,
                  tol: float = 1e-4, max_iter: int = 100_000, segment: int = 100,
-                 model_tolerance: float = 1e-8) -> LogisticModel:
+                 model_tolerance: float = 1e-8, max_segment: int = 400) -> LogisticModel:
     """Full-batch gradient descent from zero with intercept and no penalty.
 
     ``theta <- theta - alpha * X'(sigmoid(X theta) - y) / m``, stopping at
@@ -282,7 +283,8 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, alpha: floa
                 theta = theta - change
                 steps += 1
                 break
-            length = segment if error * 100 < model_tolerance else length
+            if error * 100 < model_tolerance:
+                length = min(max_segment, length * 2)
         return LogisticModel(features, theta, steps, passes)
     finally:
         data.unpersist()
