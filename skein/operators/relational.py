@@ -44,10 +44,11 @@ def full_match(col: Column | str, pattern: str) -> Column:
     """True when the regular expression matches the whole value.
 
     ``rlike`` searches, so the pattern is anchored with ``\\A`` and ``\\z``
-    (``$`` would also accept a final line break).
+    (``$`` would also accept a final line break).  ``.`` also matches line
+    breaks, so ``J.*`` accepts exactly the values that start with ``J``.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(r"\A(?:" + pattern + r")\z")
+    return c.rlike(r"(?s)\A(?:" + pattern + r")\z")
 
 
 def filter_matches(df: DataFrame, col: str, pattern: str) -> DataFrame:

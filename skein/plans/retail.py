@@ -77,10 +77,10 @@ def customers_name_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CUSTOMERS_NAME_PATTERN_SQL = """
 SELECT '.*Johnson.*' AS pattern, customer_id, customer_name FROM retail_customers
-WHERE regexp_full_match(customer_name, '.*Johnson.*')
+WHERE regexp_full_match(customer_name, '(?s).*Johnson.*')
 UNION ALL
 SELECT 'J.*' AS pattern, customer_id, customer_name FROM retail_customers
-WHERE regexp_full_match(customer_name, 'J.*')
+WHERE regexp_full_match(customer_name, '(?s)J.*')
 """
 
 

@@ -93,3 +93,13 @@ def test_orders_append_is_idempotent(spark, sf_small, scratch):
     first = retail.append_orders(batch, location, "b1").count()
     again = retail.append_orders(batch, location, "b1").count()
     assert first == again == len(expected)
+
+
+def test_whole_name_patterns_span_line_breaks(spark):
+    # Made-up names, one with an embedded line break.
+    df = spark.createDataFrame([(1, "J\nSmith"), (2, "Ann\nJohnson"), (3, "Bob")],
+                               "customer_id bigint, customer_name string")
+    from skein.operators import relational as rel
+    assert [r.customer_id for r in rel.filter_matches(df, "customer_name", "J.*").collect()] == [1]
+    assert [r.customer_id for r in
+            rel.filter_matches(df, "customer_name", ".*Johnson.*").collect()] == [2]
