@@ -93,6 +93,9 @@ def test_orders_append_is_idempotent(spark, sf_small, scratch):
     first = retail.append_orders(batch, location, "b1").count()
     again = retail.append_orders(batch, location, "b1").count()
     assert first == again == len(expected)
+    # A second batch adds its rows and leaves the first batch's rows as they were.
+    both = retail.append_orders(batch, location, "b2").count()
+    assert both == 2 * len(expected)
 
 
 def test_whole_name_patterns_span_line_breaks(spark):
