@@ -160,8 +160,22 @@ def _sigmoid_derivatives(s: np.ndarray):
     return d1, d2, d3
 
 
+# Rows per slice when computing moments, which bounds the size of the
+# per-row outer products held at once (rows x p^2 doubles).
+MOMENT_SLICE_ROWS = 16_384
+
+
 def _moments_of_block(a: np.ndarray, y: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    """Taylor moments of one block of rows around ``theta``, flattened."""
+    """Taylor moments of one block of rows around ``theta``, flattened, in slices."""
+    total = None
+    for start in range(0, len(a), MOMENT_SLICE_ROWS):
+        part = _moments_of_rows(a[start:start + MOMENT_SLICE_ROWS],
+                                y[start:start + MOMENT_SLICE_ROWS], theta)
+        total = part if total is None else total + part
+    return total
+
+
+def _moments_of_rows(a: np.ndarray, y: np.ndarray, theta: np.ndarray) -> np.ndarray:
     p = a.shape[1]
     s = 1.0 / (1.0 + np.exp(-(a @ theta)))
     d1, d2, d3 = _sigmoid_derivatives(s)

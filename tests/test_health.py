@@ -120,3 +120,13 @@ def test_compare_feature_sets(spark, sf_small):
         theta, _ = _exact_descent(a[is_train], y[is_train], plans.ALPHA, plans.COMPARE_TOL)
         prob = 1 / (1 + np.exp(-(a[~is_train] @ theta)))
         assert out[name].accuracy == pytest.approx(np.mean((prob > 0.5) == y[~is_train]))
+
+
+def test_moments_do_not_depend_on_slicing(monkeypatch):
+    rng = np.random.default_rng(4)
+    a = np.hstack([np.ones((1000, 1)), rng.normal(size=(1000, 3))])
+    y = (rng.random(1000) > 0.5).astype(float)
+    theta = rng.normal(size=4) * 0.1
+    whole = ops._moments_of_block(a, y, theta)
+    monkeypatch.setattr(ops, "MOMENT_SLICE_ROWS", 37)
+    assert np.allclose(ops._moments_of_block(a, y, theta), whole, rtol=1e-12, atol=1e-9)
