@@ -227,8 +227,11 @@ def _design_blocks(df: DataFrame, features: Sequence[str], label: str):
                        F.col(label).cast("double"))
     n_rows = design.count()
     wanted = max(1, math.ceil(n_rows / ROWS_PER_BLOCK))
-    if wanted < design.rdd.getNumPartitions():
+    current = design.rdd.getNumPartitions()
+    if wanted < current:
         design = design.coalesce(wanted)
+    elif wanted > current:
+        design = design.repartition(wanted)
 
     def to_block(rows):
         data = np.array([tuple(r) for r in rows], dtype=float)
