@@ -47,7 +47,7 @@ def mention_counts(posts: DataFrame, lexicon: Sequence[str], locations: Sequence
     """Qualifying posts per user: ``(userid, mention_count)``.
 
     The task mode counts distinct post ids, so a post sent twice counts
-    once; the other two modes count rows, as their originals did.
+    once; the other two modes count rows.
     """
     qualifying = posts.filter(mention_predicate(lexicon, locations, lang, mode))
     if mode == "task":

@@ -77,7 +77,7 @@ GROUP BY userid ORDER BY mention_count DESC, userid LIMIT 1
 
 
 def top_mentioners_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mention ranking as the original SQL computed it: both languages Russian."""
+    """The mention ranking counting every post where both languages are Russian."""
     return ops.top_mentioners(posts(spark, data_dir), LEXICON, LOCATIONS, LANGUAGE, 1, "sql")
 
 
@@ -89,7 +89,7 @@ GROUP BY userid ORDER BY mention_count DESC, userid LIMIT 1
 
 
 def top_mentioners_rdd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mention ranking as the original record-by-record job computed it."""
+    """Mention ranking over posts in Russian, or with an exact Russian location and a mention."""
     return ops.top_mentioners(posts(spark, data_dir), LEXICON, LOCATIONS, LANGUAGE, 1, "rdd")
 
 
