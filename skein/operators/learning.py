@@ -163,28 +163,42 @@ def _sigmoid_derivatives(s: np.ndarray):
 # Rows per slice when computing moments, which bounds the size of the
 # per-row outer products held at once (rows x p^2 doubles).
 MOMENT_SLICE_ROWS = 16_384
+# Largest moment tensor gathered per pass; the model order drops below three
+# when p^(order + 1) would exceed it.
+MAX_MOMENT_CELLS = 2_000_000
 
 
-def _moments_of_block(a: np.ndarray, y: np.ndarray, theta: np.ndarray) -> np.ndarray:
+def model_order(p: int) -> int:
+    """Taylor order used for ``p`` coefficients: 3 if its tensors stay small, else lower."""
+    for order in (3, 2):
+        if p ** (order + 1) <= MAX_MOMENT_CELLS:
+            return order
+    return 1
+
+
+def _moments_of_block(a: np.ndarray, y: np.ndarray, theta: np.ndarray,
+                      order: int = 3) -> np.ndarray:
     """Taylor moments of one block of rows around ``theta``, flattened, in slices."""
     total = None
     for start in range(0, len(a), MOMENT_SLICE_ROWS):
         part = _moments_of_rows(a[start:start + MOMENT_SLICE_ROWS],
-                                y[start:start + MOMENT_SLICE_ROWS], theta)
+                                y[start:start + MOMENT_SLICE_ROWS], theta, order)
         total = part if total is None else total + part
     return total
 
 
-def _moments_of_rows(a: np.ndarray, y: np.ndarray, theta: np.ndarray) -> np.ndarray:
+def _moments_of_rows(a: np.ndarray, y: np.ndarray, theta: np.ndarray,
+                     order: int = 3) -> np.ndarray:
     p = a.shape[1]
     s = 1.0 / (1.0 + np.exp(-(a @ theta)))
     d1, d2, d3 = _sigmoid_derivatives(s)
-    outer = (a[:, :, None] * a[:, None, :]).reshape(len(a), p * p)
-    m0 = a.T @ (s - y)
-    m1 = (a * d1[:, None]).T @ a
-    m2 = (a * (d2 / 2.0)[:, None]).T @ outer
-    m3 = (outer * (d3 / 6.0)[:, None]).T @ outer
-    return np.concatenate([[len(a)], m0, m1.ravel(), m2.ravel(), m3.ravel()])
+    parts = [np.array([len(a)], dtype=float), a.T @ (s - y), ((a * d1[:, None]).T @ a).ravel()]
+    if order >= 2:
+        outer = (a[:, :, None] * a[:, None, :]).reshape(len(a), p * p)
+        parts.append(((a * (d2 / 2.0)[:, None]).T @ outer).ravel())
+        if order >= 3:
+            parts.append(((outer * (d3 / 6.0)[:, None]).T @ outer).ravel())
+    return np.concatenate(parts)
 
 
 class _TaylorModel:
@@ -192,14 +206,13 @@ class _TaylorModel:
 
     def __init__(self, flat: np.ndarray, p: int, centre: np.ndarray):
         self.m = flat[0]
-        i = 1
-        self.g0 = flat[i:i + p]
-        i += p
-        self.h1 = flat[i:i + p * p].reshape(p, p)
-        i += p * p
-        self.h2 = flat[i:i + p ** 3].reshape(p, p, p)
-        i += p ** 3
-        self.h3 = flat[i:i + p ** 4].reshape(p, p, p, p)
+        self.g0 = flat[1:1 + p]
+        rest = flat[1 + p:]
+        self.h1 = rest[:p * p].reshape(p, p)
+        rest = rest[p * p:]
+        self.h2 = rest[:p ** 3].reshape(p, p, p) if len(rest) >= p ** 3 else None
+        rest = rest[p ** 3:] if self.h2 is not None else rest
+        self.h3 = rest[:p ** 4].reshape(p, p, p, p) if len(rest) >= p ** 4 else None
         self.centre = centre
 
     def exact_gradient(self) -> np.ndarray:
@@ -207,7 +220,11 @@ class _TaylorModel:
 
     def gradient(self, theta: np.ndarray) -> np.ndarray:
         d = theta - self.centre
-        g = self.g0 + self.h1 @ d + (self.h2 @ d) @ d + ((self.h3 @ d) @ d) @ d
+        g = self.g0 + self.h1 @ d
+        if self.h2 is not None:
+            g = g + (self.h2 @ d) @ d
+        if self.h3 is not None:
+            g = g + ((self.h3 @ d) @ d) @ d
         return g / self.m
 
 
@@ -251,7 +268,8 @@ def _moment_pass(blocks, theta: np.ndarray) -> _TaylorModel:
     one array whatever the number of blocks.
     """
     centre = np.array(theta, dtype=float)
-    total = (blocks.map(lambda block: _moments_of_block(block[0], block[1], centre))
+    order = model_order(len(centre))
+    total = (blocks.map(lambda block: _moments_of_block(block[0], block[1], centre, order))
                    .treeReduce(np.add, depth=2))
     return _TaylorModel(np.asarray(total, dtype=float), len(centre), centre)
 

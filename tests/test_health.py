@@ -130,3 +130,27 @@ def test_moments_do_not_depend_on_slicing(monkeypatch):
     whole = ops._moments_of_block(a, y, theta)
     monkeypatch.setattr(ops, "MOMENT_SLICE_ROWS", 37)
     assert np.allclose(ops._moments_of_block(a, y, theta), whole, rtol=1e-12, atol=1e-9)
+
+
+def test_second_order_model_follows_exact_descent(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(ops, "MAX_MOMENT_CELLS", 1000)
+    assert ops.model_order(len(plans.HEALTH_FEATURES) + 1) == 2
+    _, a, y = _design(sf_small, plans.HEALTH_FEATURES)
+    expected, steps = _exact_descent(a, y, plans.ALPHA, plans.TOL)
+    model = plans.fitted_model(spark, sf_small)
+    assert model.steps == steps
+    assert np.abs(model.coefficients - expected).max() < 1e-7
+
+
+def test_first_order_model_follows_exact_descent(spark, monkeypatch):
+    monkeypatch.setattr(ops, "MAX_MOMENT_CELLS", 10)
+    assert ops.model_order(3) == 1
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(300, 2))
+    y = (x @ np.array([1.5, -2.0]) + rng.normal(size=300) > 0).astype(int)
+    df = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(x, y)],
+                               "x1 double, x2 double, y int")
+    expected, steps = _exact_descent(np.hstack([np.ones((300, 1)), x]), y, 0.1, 1e-3)
+    model = ops.fit_logistic(df, ["x1", "x2"], "y", alpha=0.1, tol=1e-3)
+    assert model.steps == steps
+    assert np.abs(model.coefficients - expected).max() < 1e-7
