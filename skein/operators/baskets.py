@@ -69,7 +69,7 @@ def stripe_counts(baskets: DataFrame, items: str = "items",
     distinct_items = F.array_distinct(arr)
     per_occurrence = F.transform(
         arr, lambda x: F.struct(x.alias("item"),
-                                F.filter(distinct_items, lambda y: y != x).alias("partners")))
+                                F.array_remove(distinct_items, x).alias("partners")))
     occurrences = baskets.select(F.inline(per_occurrence))
     explode = F.explode_outer if keep_lone else F.explode
     return (occurrences.select("item", explode("partners").alias("partner"))
