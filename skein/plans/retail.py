@@ -8,6 +8,7 @@ answers in SQL over views named after the tables; the tests compare both.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -291,12 +292,15 @@ def retail_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
                  .select("product_id", "product_name", "product_price"),
         "q5": product_totals(orders, products),
     }
-    counts = []
-    for name, report in reports.items():
+    def store(name: str, report: DataFrame) -> tuple[str, int]:
         seen = Observation(f"report_{name}")
         delimited.write_delimited(report.observe(seen, F.count(F.lit(1)).alias("n")),
                                   f"{folder}/results/{name}", header=False)
-        counts.append((name, int(seen.get["n"])))
+        return name, int(seen.get["n"])
+
+    # The five reports are independent, so they are written as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        counts = list(pool.map(lambda item: store(*item), reports.items()))
     schema = T.StructType([T.StructField("query", T.StringType()),
                            T.StructField("rows", T.LongType())])
     return spark.createDataFrame(counts, schema)
