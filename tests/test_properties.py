@@ -84,3 +84,39 @@ def test_global_rank_matches_a_sort(spark, rows, parts):
     got = sorted((r["rank"], r.k, r.s) for r in ranked.collect())
     order = sorted(rows, key=lambda t: (-t[0], t[1].encode("utf-8")))
     assert got == [(i + 1, k, s) for i, (k, s) in enumerate(order)]
+
+
+def _components_by_union_find(edges, nodes):
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    label = {}
+    for n in nodes:
+        label.setdefault(find(n), []).append(n)
+    return {n: min(group) for group in label.values() for n in group}
+
+
+@SETTINGS
+@given(st.dictionaries(st.integers(0, 30), st.one_of(st.none(), st.integers(0, 40)),
+                       min_size=1, max_size=25))
+def test_components_match_union_find(spark, replies):
+    # Made-up reply links: keys are posts, values their parents (some missing, some cycles).
+    from skein.operators import graph
+    base = 10 ** 17
+    rows = [(base + post, "u", None if parent is None else str(base + parent))
+            for post, parent in replies.items()]
+    posts = spark.createDataFrame(rows, "tweetid bigint, userid string, in_reply_to_tweetid string")
+    got = {r.id: r.component for r in graph.connected_components(graph.post_graph(posts)).collect()}
+    nodes = {base + p for p in replies} | {base + q for q in replies.values() if q is not None}
+    links = [(base + p, base + q) for p, q in replies.items() if q is not None]
+    expected = _components_by_union_find(links, nodes)
+    assert got == {base + p: expected[base + p] for p in replies}
