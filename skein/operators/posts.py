@@ -65,25 +65,20 @@ def top_mentioners(posts: DataFrame, lexicon: Sequence[str], locations: Sequence
 def head_sample(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
     """The first n distinct rows in ``order`` (ascending, nulls first).
 
-    Each partition keeps only its own first n distinct rows, streaming over
-    its Arrow batches; at most n rows per partition then meet in the final
-    de-duplication and top-n.  Any of the global first n distinct rows is
-    among the first n of every partition holding it, so the answer is exact
-    without shuffling the table.
+    Sorting with a limit runs as a per-partition top-L and a merge of L rows
+    per partition, all inside the JVM, with no full shuffle.  The first n
+    distinct rows of the table are the first n distinct rows of its first L
+    rows whenever those L rows hold at least n distinct ones (or are the
+    whole table); otherwise L doubles.  Repeated rows are rare, so the first
+    L = 2n normally suffices.
     """
-    order = list(order)
-
-    def first_rows(frames):
-        import pandas as pd
-
-        best = None
-        for frame in frames:
-            merged = frame if best is None else pd.concat([best, frame], ignore_index=True)
-            best = (merged.drop_duplicates()
-                          .sort_values(order, kind="mergesort", na_position="first")
-                          .head(n))
-        if best is not None:
-            yield best
-
-    local = df.mapInPandas(first_rows, df.schema)
-    return local.dropDuplicates().orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n)
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    limit = 2 * n
+    while True:
+        prefix = df.orderBy(*keys).limit(limit)
+        stats = (prefix.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                       .agg(F.count(F.lit(1)).alias("distinct_rows"),
+                            F.sum("_copies").alias("rows")).first())
+        if (stats["distinct_rows"] or 0) >= n or (stats["rows"] or 0) < limit:
+            return prefix.distinct().orderBy(*keys).limit(n)
+        limit *= 2

@@ -77,3 +77,11 @@ def test_ingest_splits_every_row(spark, sf_small, scratch):
     assert clean + quarantined == distinct
     again = plans.ingest_posts(spark, table_path(sf_small, "posts"), out).count()
     assert again == clean
+
+
+def test_head_sample_with_many_copies(spark):
+    # Made-up rows where the earliest rows are copied many times.
+    rows = [(1, "a", 1)] * 30 + [(2, "b", 1)] * 30 + [(3, "c", 2), (4, "d", 3), (5, "e", None)]
+    df = spark.createDataFrame(rows, "tweetid bigint, userid string, t int").repartition(5)
+    got = [tuple(r) for r in ops.head_sample(df, ["t", "tweetid"], 4).collect()]
+    assert got == [(5, "e", None), (1, "a", 1), (2, "b", 1), (3, "c", 2)]
