@@ -79,10 +79,13 @@ def test_tagged_records_route_by_first_field(spark, scratch):
 def test_external_table_survives_a_drop(spark, scratch):
     path = _folder(scratch, "external")
     spark.createDataFrame(ROWS, SCHEMA).write.parquet(path)
+    # A temporary view of the same name is left alone by the table's redefinition.
+    spark.createDataFrame([(0,)], "x int").createOrReplaceTempView("external_rows")
     warehouse.register_external_table(spark, "external_rows", path)
-    assert spark.sql("SELECT count(*) AS n FROM external_rows").first().n == len(ROWS)
+    assert spark.sql("SELECT count(*) AS n FROM warehouse.external_rows").first().n == len(ROWS)
     warehouse.register_external_table(spark, "external_rows", path)
-    spark.sql("DROP TABLE external_rows")
+    assert spark.table("external_rows").count() == 1
+    spark.sql("DROP TABLE warehouse.external_rows")
     assert spark.read.parquet(path).count() == len(ROWS)
 
 
@@ -97,4 +100,4 @@ def test_warehouse_overwrite_and_append(spark, scratch):
     warehouse.load_warehouse({"orders_t": (raw, "order")}, root)
     assert spark.read.parquet(os.path.join(root, "orders_t")).count() == 3
     warehouse.load_warehouse({"orders_t": (raw, "order")}, root, mode="append")
-    assert spark.table("orders_t").count() == 6
+    assert spark.table("warehouse.orders_t").count() == 6
