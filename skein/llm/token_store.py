@@ -9,10 +9,13 @@ one row, so any store that Spark can write to will do.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +31,21 @@ END_ID = 0
 LEVELS = 16
 BLOCK_BYTES = 64
 SHARD_BYTES = 16 << 20
-CACHED_PIECES = 500_000
+CACHED_PIECES = 700_000
 
-# Unicode white space.  Byte-level pieces never join text across a single
-# blank or line break, so a text may be cut there and its pieces encoded apart.
-BLANK = "\t-\r \x85\xa0  -     　"
-PIECE = re.compile(f" ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
+# Byte-level pieces never join text across a single blank or line break, nor a
+# word of Latin letters with the mark that ends it, so a text may be cut there
+# and its pieces encoded apart.
+BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LATIN = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff"
+PIECE = re.compile(f" ?[{LATIN}]+(?=[.,!?;:])| ?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
+ONE_WORD = re.compile(f" ?[{LATIN}]+").fullmatch
+MARK = "\x01"
+UNEVEN = r"[\s\x0b\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]{2}|\x01"
+
+# Byte-level vocabularies write printable bytes as themselves and number the others from 256 on.
+HIDDEN = [*range(33), *range(127, 161), 173]
+BYTE_CHARS = {byte: 256 + i for i, byte in enumerate(HIDDEN)}
 
 
 class WaveletMatrix:
@@ -124,19 +136,71 @@ class PieceEncoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian 16-bit integers."""
-        pieces = PIECE.findall(text)
-        new = list(set(pieces) - self.known.keys())
-        if len(self.known) + len(new) > CACHED_PIECES and self.known:
-            self.known, new = {}, list(set(pieces))
+    def encode(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece as little-endian 16-bit integers.
+
+        A piece that is one word goes straight to the tokenizer's model.
+        """
+        new, fresh, tokenize = [], {}, self.model.tokenize
+        for piece in dict.fromkeys(pieces):
+            if piece in self.known:
+                continue
+            if ONE_WORD(piece):
+                coded = tokenize(piece.encode().decode("latin-1").translate(BYTE_CHARS))
+                fresh[piece] = array("H", [token.id for token in coded]).tobytes()
+            else:
+                new.append(piece)
         for start in range(0, len(new), 10_000):
             part = new[start:start + 10_000]
             for piece, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(coded.ids, "<u2").tobytes()
-        return b"".join(map(self.known.__getitem__, pieces))
+                fresh[piece] = array("H", coded.ids).tobytes()
+        if len(self.known) < CACHED_PIECES:
+            self.known |= fresh
+        return [self.known.get(piece) or fresh.get(piece, b"") for piece in pieces]
+
+    def encode_documents(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by ``END_ID``, and how many each text has.
+
+        Texts are cut at blanks, at line breaks and after words, and every
+        distinct piece is encoded once; ``MARK`` begins a piece that no blank
+        comes before.  Texts with white space in a row, which can be one
+        token, are cut by ``PIECE`` instead.
+        """
+        whole = np.flatnonzero(pc.match_substring_regex(texts, UNEVEN).to_numpy(zero_copy_only=False))
+        cut = pc.replace_substring_regex(texts, f"([{LATIN}])([.,!?;:])", rf"\1 {MARK}\2")
+        cut = pc.binary_join_element_wise(MARK, pc.replace_substring(cut, "\n", f" \n {MARK}"), "")
+        if len(whole):
+            uneven = np.zeros(len(texts), bool)
+            uneven[whole] = True
+            cut = pc.if_else(pa.array(uneven), MARK, cut)
+        lists = pc.split_pattern(cut, " ")
+        words = pc.list_flatten(lists).dictionary_encode()
+        codes = words.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64))
+        coded = self.encode([w[1:] if w[:1] == MARK else w if w == "\n" else " " + w
+                             for w in words.dictionary.to_pylist()])
+        for i in whole:
+            codes[ends[i] - 1] = len(coded)
+            coded.append(b"".join(self.encode(PIECE.findall(texts[int(i)].as_py()))))
+        codes = np.insert(codes, ends, len(coded))
+        coded.append(np.array([END_ID], "<u2").tobytes())
+
+        lengths = np.array([len(c) // 2 for c in coded])
+        starts, sizes = np.cumsum(lengths) - lengths, lengths[codes]
+        places = np.cumsum(sizes)
+        ids = np.frombuffer(b"".join(coded), "<u2")[
+            np.arange(places[-1]) + np.repeat(starts[codes] - places + sizes, sizes)]
+        return ids, np.diff(places[ends + np.arange(len(ends))], prepend=0)
+
+
+@lru_cache(maxsize=1)
+def piece_encoder(tokenizer_json: str) -> PieceEncoder:
+    """The encoder of this Python worker, kept from task to task; Spark already uses all cores."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return PieceEncoder(tokenizer_json)
 
 
 STORE = T.StructType([
@@ -165,18 +229,20 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
         from pyspark.sql.pandas.types import to_arrow_schema
-        encoder, end = PieceEncoder(tokenizer.value), np.array([END_ID], "<u2").tobytes()
-        doc_ids, coded = [], []
+        encoder = piece_encoder(tokenizer.value)
+        doc_ids, coded, lengths = [], [], []
         for batch in batches:
             for part in text_slices(batch):
                 doc_ids += part.column("doc_id").to_pylist()
-                coded += [encoder.encode(t) + end for t in part.column("text").to_pylist()]
+                ids, counts = encoder.encode_documents(part.column("text"))
+                coded.append(ids)
+                lengths += counts.tolist()
         if coded:
-            ids = np.frombuffer(b"".join(coded), "<u2")
+            ids = np.concatenate(coded)
             planes, zeros = WaveletMatrix.build(ids)
             yield pa.RecordBatch.from_pylist(
                 [{"shard": TaskContext.get().partitionId(), "n_tokens": len(ids), "doc_ids": doc_ids,
-                  "lengths": [len(c) // 2 for c in coded], "zeros": zeros, "planes": planes}],
+                  "lengths": lengths, "zeros": zeros, "planes": planes}],
                 schema=to_arrow_schema(STORE))
 
     (chosen.repartitionByRange(max(1, -(-size // shard_bytes)), "doc_id")
