@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import STOP_WORDS, remove_stop_words, tokenize
-from skein.operators.relational import global_rank, union_distinct
+from skein.operators.relational import among_first, union_distinct
 
 # Weight of a token the model has never seen, in both classes.
 UNKNOWN_WEIGHT = 1e-10
@@ -61,14 +61,13 @@ def is_spam(label: Column | str, positive: str = "spam") -> Column:
 def ordered_split(df: DataFrame, order_col: str, ratio: float = 0.8) -> DataFrame:
     """Add ``split``: the first floor(ratio * n) rows by ``order_col`` train, the rest test.
 
-    ``order_col`` must be unique.  Rows are numbered by range partitions, so
-    no single task sees the whole table.
+    ``order_col`` must be unique.  Only that column is ranked, by range
+    partitions, so no task sees the whole table and no text is moved.
     """
     n = df.count()
     cut = math.floor(n * ratio)
-    ranked = global_rank(df, [F.col(order_col).asc()], "_rank")
-    return ranked.withColumn("split", F.when(F.col("_rank") <= cut, F.lit("train"))
-                                       .otherwise(F.lit("test"))).drop("_rank")
+    return df.withColumn("split", F.when(among_first(df, [order_col], cut), F.lit("train"))
+                                   .otherwise(F.lit("test")))
 
 
 def prepare(docs: DataFrame, id_col: str, label_col: str, text_col: str,

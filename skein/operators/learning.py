@@ -37,7 +37,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skein.operators.relational import global_rank
+from skein.operators.relational import among_first
 
 
 def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -94,9 +94,9 @@ def random_split(df: DataFrame, key: str, test_size: float = 0.3, seed: int = 0,
     n = df.count()
     n_test = math.ceil(test_size * n)
     hashed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(key)))
-    ranked = global_rank(hashed, [F.col("_h").asc(), F.col(key).asc()], "_r")
-    return ranked.withColumn(split_col, F.when(F.col("_r") <= n_test, F.lit("test"))
-                                         .otherwise(F.lit("train"))).drop("_h", "_r")
+    is_test = among_first(hashed, ["_h", key], n_test)
+    return hashed.withColumn(split_col, F.when(is_test, F.lit("test"))
+                                         .otherwise(F.lit("train"))).drop("_h")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -14,6 +14,8 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.session import ensure_checkpoint_dir
+
 # Strict year-month-day text: four-digit year, one- or two-digit month and day.
 ISO_DAY_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
@@ -174,8 +176,13 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     numbered by position; the per-partition row counts (one small row per
     partition) give each partition's offset.  The order must be total (end it
     with a unique key) for the numbering to be deterministic.
+
+    The placed rows are checkpointed: range bounds come from a sample, so
+    placing the rows once for the counts and once for the result could put
+    them in different partitions.  Rank narrow rows.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n_parts, *order)
                 .sortWithinPartitions(*order)
@@ -183,9 +190,7 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                 .withColumn("_row", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition index in the upper bits
     # and the position within the partition in the lower 33 bits.
-    ranged = ranged.withColumn("_pos", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)))
-    # An explicit partition count keeps adaptive execution from merging the
-    # range partitions, so both uses of `ranged` see the same partition ids.
+    ranged = ranged.withColumn("_pos", F.col("_row").bitwiseAND(F.lit((1 << 33) - 1))).checkpoint()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
@@ -196,6 +201,20 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                   .drop("_part", "_row", "_pos", "_offset"))
 
 
+def among_first(df: DataFrame, order: Sequence[str], n: int) -> Column:
+    """Whether a row of ``df`` is one of the first n by the columns ``order``.
+
+    The columns must be unique together and not null.  Only they are ranked;
+    the rows themselves are compared with the values at the cut and stay
+    where they are.
+    """
+    ranked = global_rank(df.select(*order), [F.col(c).asc() for c in order], "_rank")
+    cut = ranked.filter(F.col("_rank") == n).first()
+    if cut is None:
+        return F.lit(n > 0)
+    return F.struct(*order) <= F.struct(*[F.lit(cut[c]).alias(c) for c in order])
+
+
 def union_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     """Rows present in either input, each once (SQL ``UNION``)."""
     return left.unionByName(right).distinct()

@@ -167,11 +167,18 @@ def ingest_posts(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
 
 
 def read_clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(_clean_schema()).parquet(f"{out_dir}/posts/status={CLEAN}")
+    return _read_status(spark, out_dir, CLEAN)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.schema(_clean_schema()).parquet(f"{out_dir}/posts/status={QUARANTINE}")
+    return _read_status(spark, out_dir, QUARANTINE)
+
+
+def _read_status(spark: SparkSession, out_dir: str, status: str) -> DataFrame:
+    """Rows of one status; none when the ingest met no such row."""
+    schema = T.StructType([*_clean_schema().fields, T.StructField("status", T.StringType())])
+    return (spark.read.schema(schema).parquet(f"{out_dir}/posts")
+            .filter(F.col("status") == status).drop("status"))
 
 
 def _clean_schema():

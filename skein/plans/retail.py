@@ -226,10 +226,10 @@ def warehouse_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def load_retail_warehouse(spark: SparkSession, data_dir: str, root: str,
-                          mode: str = "overwrite") -> DataFrame:
-    """Load the three raw tables into ``root`` and register them for SQL."""
+                          mode: str = "overwrite", register: bool = True) -> DataFrame:
+    """Load the three raw tables into ``root`` and register them for SQL unless told not to."""
     tables = {name: (read_table(spark, data_dir, name), tag) for name, tag in TABLE_TAGS.items()}
-    return warehouse.load_warehouse(tables, root, mode=mode)
+    return warehouse.load_warehouse(tables, root, mode=mode, register=register)
 
 
 def retail_warehouse_load(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
@@ -263,7 +263,7 @@ def retail_orders_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the raw order batch to the warehouse orders table, idempotently."""
     location = f"{job_folder(spark, 'retail_orders_append', data_dir)}/orders"
     (batch,) = _tables(spark, data_dir, "retail_orders")
-    return append_orders(batch, location, batch_id="retail_orders")
+    return append_orders(batch, location, warehouse.batch_of_files(batch))
 
 
 RETAIL_ORDERS_APPEND_SQL = """
@@ -280,7 +280,7 @@ def retail_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = job_folder(spark, "retail_query_suite", data_dir)
     root = f"{folder}/warehouse"
-    load_retail_warehouse(spark, data_dir, root)
+    load_retail_warehouse(spark, data_dir, root, register=False)
     customers = spark.read.parquet(f"{root}/retail_customers")
     orders = spark.read.parquet(f"{root}/retail_orders")
     products = spark.read.parquet(f"{root}/retail_products")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skein.operators import routes as ops
-from skein.operators.tours import genetic_tour_search
 from skein.sources.tables import read_table
 
 
@@ -45,19 +44,3 @@ SELECT group_id, route_id, cost FROM (
   SELECT *, row_number() OVER (PARTITION BY group_id ORDER BY cost, route_id) AS rn
   FROM costs WHERE cost IS NOT NULL) WHERE rn = 1
 """
-
-
-# Genetic search settings: islands, tours per island, epochs, generations per
-# epoch, tours migrating per epoch, and the seed.
-GA_ISLANDS = 8
-GA_POPULATION = 64
-GA_EPOCHS = 5
-GA_GENERATIONS = 40
-GA_MIGRANTS = 2
-GA_SEED = 11
-
-
-def tour_search_genetic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Short closed tours through every city of the graph, by island genetic search."""
-    return genetic_tour_search(read_table(spark, data_dir, "route_edges"), GA_ISLANDS,
-                               GA_POPULATION, GA_EPOCHS, GA_GENERATIONS, GA_MIGRANTS, GA_SEED)
