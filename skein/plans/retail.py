@@ -140,6 +140,33 @@ GROUP BY p.product_name, p.product_price
 """
 
 
+def retail_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship report from comma-separated text files, stored as text and read back.
+
+    Products and orders are first stored as text with a header line in every
+    file; the report reads those files only, by their declared schemas.
+    """
+    folder = job_folder(spark, "retail_text_report", data_dir)
+    text = {}
+    for name in ("retail_products", "retail_orders"):
+        table, path = read_table(spark, data_dir, name), f"{folder}/{name}"
+        delimited.write_delimited(table, path, header=True, options=delimited.UNCHANGED_TEXT)
+        text[name] = delimited.read_delimited(spark, path, table.schema, options=delimited.UNCHANGED_TEXT)
+    report = product_totals(text["retail_orders"], text["retail_products"])
+    stored = f"{folder}/report"
+    delimited.write_delimited(report, stored, options=delimited.UNCHANGED_TEXT)
+    return delimited.read_delimited(spark, stored, report.schema, header=False,
+                                    options=delimited.UNCHANGED_TEXT)
+
+
+RETAIL_TEXT_REPORT_SQL = """
+SELECT NULLIF(p.product_name, '') AS product_name, p.product_price,
+       CAST(SUM(o.quantity) AS BIGINT) AS total_quantity
+FROM retail_orders o JOIN retail_products p ON o.product_id = p.product_id
+GROUP BY NULLIF(p.product_name, ''), p.product_price
+"""
+
+
 def product_id_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total quantity per product id with its greatest product record."""
     orders, products = _tables(spark, data_dir, "retail_orders", "retail_products")

@@ -11,11 +11,16 @@ from pyspark.sql import types as T
 # White space removed from the two ends of a raw line: space, tab, CR, LF.
 LINE_EDGE_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
+# Writer and reader options under which text without line breaks comes back
+# unchanged, blanks, quotes and backslashes included; empty text becomes null.
+UNCHANGED_TEXT = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
+                  "ignoreTrailingWhiteSpace": "false"}
 
-def read_delimited(spark: SparkSession, path: str, schema: T.StructType,
-                   sep: str = ",", header: bool = True) -> DataFrame:
+
+def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
+                   header: bool = True, options: Mapping[str, str] | None = None) -> DataFrame:
     """Typed scan of delimited text; a value that does not fit its type is null."""
-    return (spark.read.schema(schema)
+    return (spark.read.schema(schema).options(**(options or {}))
             .option("sep", sep).option("header", str(header).lower())
             .option("mode", "PERMISSIVE").csv(path))
 
@@ -110,7 +115,8 @@ def read_tagged_records(spark: SparkSession, path: str,
     return {tag: parse_tagged_lines(lines, tag, schema) for tag, schema in schemas.items()}
 
 
-def write_delimited(df: DataFrame, path: str, header: bool = False, sep: str = ",") -> None:
+def write_delimited(df: DataFrame, path: str, header: bool = False, sep: str = ",",
+                    options: Mapping[str, str] | None = None) -> None:
     """Store a result as delimited text, replacing earlier output at ``path``."""
-    (df.write.mode("overwrite").option("header", str(header).lower())
+    (df.write.mode("overwrite").options(**(options or {})).option("header", str(header).lower())
        .option("sep", sep).csv(path))

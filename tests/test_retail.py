@@ -15,6 +15,7 @@ CASES = [
     (retail.products_price_above, retail.PRODUCTS_PRICE_ABOVE_SQL),
     (retail.order_product_join, retail.ORDER_PRODUCT_JOIN_SQL),
     (retail.product_quantity_totals, retail.PRODUCT_QUANTITY_TOTALS_SQL),
+    (retail.retail_text_report, retail.RETAIL_TEXT_REPORT_SQL),
     (retail.product_id_totals, retail.PRODUCT_ID_TOTALS_SQL),
     (retail.retail_tagged_union, retail.RETAIL_TAGGED_UNION_SQL),
     (retail.retail_tagged_split, retail.RETAIL_TAGGED_SPLIT_SQL),
