@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A token is a maximal run of Unicode letters, digits and underscores.
@@ -52,9 +52,9 @@ def remove_stop_words(tokens: Column | str, words: Sequence[str] = STOP_WORDS) -
     return F.filter(_col(tokens), lambda t: ~F.array_contains(stop, t))
 
 
-def build_lexicon(names, cols: Sequence[str]):
-    """Distinct lower-cased terms from one or more name columns of a DataFrame."""
+def build_lexicon(names: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct lower-cased terms from the name columns ``cols``; blank names are left out."""
     return (names.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("term"))
+                 .filter(~F.col("term").rlike(r"^\p{IsWhite_Space}*$"))
                  .select(F.lower("term").alias("term"))
-                 .filter(F.col("term").isNotNull() & (F.col("term") != F.lit("")))
                  .distinct())

@@ -8,7 +8,8 @@ pair costs one partial row per task rather than one shuffled row per basket.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +17,7 @@ from skein.operators.relational import top_k_per_group
 from skein.session import ensure_checkpoint_dir
 from skein.sources.delimited import split_fields
 
+RULE_SCHEMA = "antecedent array<string>, consequent string, baskets bigint, confidence double, lift double"
 STRIPE_TYPE = T.MapType(T.StringType(), T.LongType())
 
 
@@ -29,31 +31,19 @@ def parse_baskets(lines: DataFrame, id_col: str = "basket_id", line_col: str = "
     return lines.select(F.col(id_col).alias("basket_id"), split_fields(line_col).alias("items"))
 
 
-def _position_pairs(items: Column) -> Column:
-    """Every two positions i < j of the array as a sorted (a, b) struct."""
-    n = F.size(items)
-
-    def row(i):
-        return F.transform(
-            F.sequence(i + 1, n - 1),
-            lambda j: F.struct(F.least(items[i], items[j]).alias("item_a"),
-                               F.greatest(items[i], items[j]).alias("item_b")))
-
-    pairs = F.flatten(F.transform(F.sequence(F.lit(0), n - 2), row))
-    empty = F.array().cast(T.ArrayType(T.StructType([
-        T.StructField("item_a", T.StringType()), T.StructField("item_b", T.StringType())])))
-    # sequence(0, -1) counts down, so short arrays are handled separately.
-    return F.when(n >= 2, pairs).otherwise(empty)
-
-
 def cooccurrence_pairs(baskets: DataFrame, items: str = "items") -> DataFrame:
     """Upper triangle of the co-occurrence matrix: ``(item_a, item_b, n)``.
 
     n counts position pairs over all baskets, so a repeated item pairs with
-    itself and ``item_a <= item_b`` in binary order.
+    itself and ``item_a <= item_b`` in binary order.  Each item of a basket
+    meets the items after it as a row of its own, so the memory for a basket
+    grows with its length and not with its number of pairs.
     """
-    return (baskets.select(F.inline(_position_pairs(F.col(items))))
-                   .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n")))
+    firsts = baskets.select(F.col(items).alias("_all"), F.posexplode(items).alias("_at", "_x"))
+    rest = F.slice("_all", F.col("_at") + 2, F.size("_all"))
+    return (firsts.select("_x", F.explode(rest).alias("_y"))
+                  .groupBy(F.least("_x", "_y").alias("item_a"), F.greatest("_x", "_y").alias("item_b"))
+                  .agg(F.count(F.lit(1)).alias("n")))
 
 
 def stripe_counts(baskets: DataFrame, items: str = "items",
@@ -65,14 +55,10 @@ def stripe_counts(baskets: DataFrame, items: str = "items",
     yields a row with a null partner, so items that are always alone are
     not lost.
     """
-    arr = F.col(items)
-    distinct_items = F.array_distinct(arr)
-    per_occurrence = F.transform(
-        arr, lambda x: F.struct(x.alias("item"),
-                                F.array_remove(distinct_items, x).alias("partners")))
-    occurrences = baskets.select(F.inline(per_occurrence))
+    occurrences = baskets.select(F.array_distinct(items).alias("_distinct"),
+                                 F.explode(items).alias("item"))
     explode = F.explode_outer if keep_lone else F.explode
-    return (occurrences.select("item", explode("partners").alias("partner"))
+    return (occurrences.select("item", explode(F.array_remove("_distinct", F.col("item"))).alias("partner"))
                        .groupBy("item", "partner").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -191,3 +177,24 @@ def generate_baskets(spark, vocabulary: list[str], n: int = 200, low: int = 2, h
                                                              F.lit(size)).cast("int") + 1))
     return (spark.range(1, n + 1)
                  .select(bid.alias("basket_id"), F.array_distinct(draws).alias("items")))
+
+
+def association_rules(baskets: DataFrame, items: str = "items", min_baskets: int = 10,
+                      one_in: int = 500, min_confidence: float = 0.1) -> DataFrame:
+    """``(antecedent, consequent, baskets, confidence, lift)``: which items bring which others.
+
+    An item set of any size counts when at least ``min_baskets`` baskets and
+    at least one in ``one_in`` hold it.  Each of its items is the consequent
+    of one rule, the others its antecedent in ascending order.
+    """
+    sets = baskets.select(F.array_distinct(items).alias("items"))
+    n = sets.count()
+    if n == 0:
+        return sets.sparkSession.createDataFrame([], RULE_SCHEMA)
+    least = max(min_baskets, -(-n // one_in))
+    # Half a basket less keeps the share from rounding up to the next count.
+    model = FPGrowth(minSupport=min(1.0, (least - 0.5) / n), minConfidence=min_confidence).fit(sets)
+    rules = model.associationRules.filter(F.round(F.col("support") * n) >= least)
+    return rules.select(F.array_sort("antecedent").alias("antecedent"),
+                        F.col("consequent")[0].alias("consequent"),
+                        F.round(F.col("support") * n).cast("long").alias("baskets"), "confidence", "lift")

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.functions.text import mentions_any
+from skein.functions.text import build_lexicon, mentions_any
 from skein.operators.relational import count_by, count_distinct_by, top_k
 
 MODES = ("task", "sql", "rdd")
 
+# Most terms searched for in one pass over the texts.
+TERM_BLOCK = 500_000
+
 
 def mention_predicate(lexicon: Sequence[str], locations: Sequence[str], lang: str = "ru",
                       mode: str = "task") -> Column:
@@ -82,3 +88,58 @@ def head_sample(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
         if (stats["distinct_rows"] or 0) >= n or (stats["rows"] or 0) < limit:
             return prefix.distinct().orderBy(*keys).limit(n)
         limit *= 2
+
+
+def mentioned_terms(texts: DataFrame, terms: DataFrame, text_col: str = "tweet_text",
+                    block: int = TERM_BLOCK) -> DataFrame:
+    """``texts`` without the text column, once for each ``term`` that a text contains.
+
+    Texts are lower-cased, terms taken as they are; a null text contains
+    nothing.  Each task finds all terms in one pass over its texts.  A larger
+    lexicon is searched for in blocks of about ``block`` terms, so no
+    executor has to hold it whole.
+    """
+    others = [c for c in texts.columns if c != text_col]
+    lowered = texts.filter(F.col(text_col).isNotNull()).select(*others, F.lower(text_col).alias("_text"))
+    schema = lowered.drop("_text").schema.add("term", "string")
+    blocks = max(1, math.ceil(terms.count() / block))
+    found = None
+    for number in range(blocks):
+        part = terms.filter(F.pmod(F.xxhash64("term"), F.lit(blocks)) == number).select("term")
+        words = texts.sparkSession.sparkContext.broadcast([row.term for row in part.collect()])
+        hits = lowered.mapInArrow(_term_finder(words), schema)
+        found = hits if found is None else found.unionByName(hits)
+    return found
+
+
+def _term_finder(words):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        matcher = ahocorasick.Automaton()
+        for word in words.value:
+            matcher.add_word(word, word)
+        if not len(matcher):
+            return
+        matcher.make_automaton()
+        for batch in batches:
+            rows, terms = [], []
+            for row, text in enumerate(batch.column("_text").to_pylist()):
+                found = {word for _, word in matcher.iter(text)}
+                rows.extend([row] * len(found))
+                terms.extend(found)
+            kept = batch.drop_columns(["_text"]).take(pa.array(rows, pa.int64()))
+            yield kept.append_column("term", pa.array(terms, pa.string()))
+
+    return find
+
+
+def name_mention_counts(posts: DataFrame, name_cols: Sequence[str]) -> DataFrame:
+    """``(term, posts, accounts)``: posts that mention an account's name, and their authors.
+
+    The lexicon holds all names in ``name_cols``; a name that repeats the
+    account's hash is none.
+    """
+    names = posts.select(*[F.when(F.col(c) != F.col("userid"), F.col(c)).alias(c) for c in name_cols])
+    hits = mentioned_terms(posts.select("tweetid", "userid", "tweet_text"),
+                           build_lexicon(names, name_cols))
+    return hits.groupBy("term").agg(F.count_distinct("tweetid").alias("posts"),
+                                    F.count_distinct("userid").alias("accounts"))

@@ -19,6 +19,11 @@ from skein.session import ensure_checkpoint_dir
 # Strict year-month-day text: four-digit year, one- or two-digit month and day.
 ISO_DAY_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
+# Most rows of a table that is broadcast, and the share of the rows, one in so
+# many, above which a key of a larger table is looked up in a broadcast.
+BROADCAST_ROWS = 200_000
+HOT_KEYS = 20_000
+
 
 def project(df: DataFrame, keep: Sequence[str] | None = None,
             rename: Mapping[str, str] | None = None,
@@ -101,6 +106,29 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFr
     return left.join(right, on, "inner")
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner",
+                frequency: str | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join ``rows`` with a table of one row per key, however many rows share one key.
+
+    A table of at most ``broadcast_rows`` rows is broadcast.  Beyond that,
+    only the keys that hold more than one in ``HOT_KEYS`` of the rows are: no
+    more than ``HOT_KEYS`` keys can, so that part of the table stays small at
+    any size.  All other keys are joined by shuffling both sides.
+
+    ``frequency`` names a column of ``table`` with each key's number of rows;
+    without it they are counted.  ``how`` is ``inner`` or ``left``.
+    """
+    if table.count() <= broadcast_rows:
+        return rows.join(F.broadcast(table), list(keys), how)
+    counts = (table.select(*keys, F.col(frequency).alias("_n")) if frequency
+              else rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    hot = F.broadcast(counts.filter(F.col("_n") * HOT_KEYS > total).select(*keys))
+    often = rows.join(hot, list(keys), "left_semi").join(
+        F.broadcast(table.join(hot, list(keys), "left_semi")), list(keys), how)
+    return often.unionByName(rows.join(hot, list(keys), "left_anti").join(table, list(keys), how))
+
+
 def left_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
     """Keep every left row, with the matching right rows or nulls."""
     return left.join(right, on, "left")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.operators.relational import lookup_join
+
 
 def product_totals(orders: DataFrame, products: DataFrame, key: str = "product_id",
                    measure: str = "quantity",
@@ -44,3 +46,21 @@ def product_id_totals(orders: DataFrame, products: DataFrame, key: str = "produc
                           F.col("_best.product_name").alias("product_name"),
                           F.col("_best.product_price").alias("product_price"),
                           F.bround(F.col("_total").cast("double"), 1).alias("total")))
+
+
+def customer_spend(orders: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """``(customer_id, customer_name, orders, quantity, spent)`` for every customer with an order.
+
+    Repeated order rows count once.  A product costs the highest price among
+    its records; orders without a known price or quantity add nothing to
+    ``spent``, and a sum over nothing is null.  Unknown customers have no name.
+    """
+    prices = (products.filter(F.col("product_id").isNotNull()).groupBy("product_id")
+                      .agg(F.max("product_price").cast("double").alias("price")))
+    names = customers.groupBy("customer_id").agg(F.max("customer_name").alias("customer_name"))
+    priced = lookup_join(orders.distinct(), prices, ["product_id"], "left")
+    totals = priced.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("quantity"),
+        F.sum(F.col("quantity") * F.col("price")).alias("spent"))
+    return (totals.join(names, "customer_id", "left")
+                  .select("customer_id", "customer_name", "orders", "quantity", "spent"))

@@ -203,3 +203,7 @@ def approx_pair_bounds(n_baskets: int) -> tuple[float, float]:
     """(support, error) thresholds for ``n_baskets`` baskets."""
     return PAIR_SUPPORT * n_baskets, PAIR_ERROR * n_baskets
 
+
+def basket_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which items tend to join which others, from frequent item sets of any size."""
+    return ops.association_rules(baskets(spark, data_dir))

@@ -8,9 +8,11 @@ from pyspark.sql import types as T
 
 from skein.functions.ids import parent_id, valid_parent_id
 from skein.functions.text import mentions_any
+from skein.operators import influence
 from skein.operators import posts as ops
 from skein.operators.relational import count_by, count_distinct_by, filter_values, top_k
 from skein.session import job_folder
+from skein.sources import delimited
 from skein.sources.tables import POSTS_SCHEMA, read_table, table_path
 
 # Lexicon of politicians' surnames (lower-case stems), the location terms and
@@ -194,3 +196,68 @@ def posts_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 POSTS_INGEST_SQL = f"""
 SELECT DISTINCT *, CAST(in_reply_to_tweetid AS BIGINT) AS parent_id FROM posts WHERE {_VALID}
 """
+
+
+NAME_COLUMNS = ("user_display_name", "user_screen_name")
+
+
+def name_mention_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts and accounts mention each account name."""
+    return ops.name_mention_counts(posts(spark, data_dir), NAME_COLUMNS)
+
+
+NAME_MENTION_COUNTS_SQL = r"""
+WITH terms AS (
+  SELECT DISTINCT lower(name) AS term
+  FROM (SELECT userid, unnest([user_display_name, user_screen_name]) AS name FROM posts)
+  WHERE name <> userid AND NOT regexp_full_match(name, '\s*')
+), texts AS (
+  SELECT DISTINCT tweetid, userid, lower(tweet_text) AS body FROM posts
+)
+SELECT term, count(DISTINCT tweetid) AS posts, count(DISTINCT userid) AS accounts
+FROM terms JOIN texts ON contains(body, term) GROUP BY term
+"""
+
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts by influence in the reply network, 1 on average."""
+    return influence.account_influence(posts(spark, data_dir))
+
+
+# A file of posts holds line breaks within fields, so one task reads it whole;
+# files are kept to this many rows.
+ROWS_PER_FILE = 100_000
+
+
+def posts_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column of the post export holds, found from comma-separated text alone."""
+    path = job_folder(spark, "posts_csv_profile", data_dir) + "/posts"
+    delimited.write_delimited(posts(spark, data_dir), path, header=True, options={
+        **delimited.UNCHANGED_TEXT, "maxRecordsPerFile": str(ROWS_PER_FILE),
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
+    table = (spark.read.options(**delimited.UNCHANGED_TEXT).option("header", "true")
+             .option("multiLine", "true").csv(path))
+    return delimited.profile_fields(table)
+
+
+POSTS_CSV_PROFILE_SQL = r"""
+WITH names AS (
+  SELECT unnest(keys) AS column_name, generate_subscripts(keys, 1) - 1 AS position
+  FROM (SELECT json_keys(to_json(p)) AS keys FROM posts p LIMIT 1)
+), cells AS (
+  UNPIVOT (SELECT CAST(COLUMNS(*) AS VARCHAR) FROM posts) ON COLUMNS(*) INTO NAME column_name VALUE v
+), stats AS (
+  SELECT column_name, count(*) AS filled, count(DISTINCT v) AS distinct_values,
+    CASE WHEN bool_and(regexp_full_match(v, '-?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL) THEN 'integer'
+         WHEN bool_and(regexp_full_match(v, '-?[0-9]+(\.[0-9]*)?(e[+-]?[0-9]+)?')) THEN 'number'
+         WHEN bool_and(v IN ('true', 'false')) THEN 'boolean'
+         WHEN bool_and(regexp_full_match(v, '....-..-..') AND TRY_CAST(v AS DATE) IS NOT NULL) THEN 'date'
+         WHEN bool_and(regexp_full_match(v, '....-..-.. ..:..:..') AND TRY_CAST(v AS TIMESTAMP) IS NOT NULL)
+           THEN 'timestamp'
+         ELSE 'text' END AS kind
+  FROM cells WHERE v <> '' GROUP BY column_name
+)
+SELECT CAST(position AS INTEGER) AS position, column_name, coalesce(kind, 'text') AS kind,
+       coalesce(filled, 0) AS filled, coalesce(distinct_values, 0) AS distinct_values
+FROM names LEFT JOIN stats USING (column_name)
+"""

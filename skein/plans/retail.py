@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from skein.operators import relational as rel
 from skein.operators.retail import product_id_totals as _id_totals
-from skein.operators.retail import product_totals
+from skein.operators.retail import customer_spend, product_totals
 from skein.session import job_folder
 from skein.sources import delimited, warehouse
 from skein.sources.tables import RETAIL_ORDERS_SCHEMA, read_table
@@ -167,6 +167,41 @@ GROUP BY NULLIF(p.product_name, ''), p.product_price
 """
 
 
+def customer_spend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each customer ordered and spent, from comma-separated folders read as SQL tables.
+
+    The three tables are stored as text with a header line in every file and
+    registered as external tables of the database ``retail_text``.
+    """
+    folder = job_folder(spark, "customer_spend_report", data_dir)
+    text = {}
+    for name, tag in TABLE_TAGS.items():
+        table, path = read_table(spark, data_dir, name), f"{folder}/{name}"
+        delimited.write_delimited(table, path, header=True, options=delimited.UNCHANGED_TEXT)
+        warehouse.register_external_table(spark, name, path, "csv", "retail_text", table.schema,
+                                          {**delimited.UNCHANGED_TEXT, "header": "true"})
+        text[name] = spark.table(f"retail_text.{name}").filter(F.col("type") == tag)
+    return customer_spend(text["retail_orders"], text["retail_products"], text["retail_customers"])
+
+
+CUSTOMER_SPEND_REPORT_SQL = """
+WITH o AS (
+  SELECT DISTINCT * FROM retail_orders WHERE type = 'order'
+), p AS (
+  SELECT product_id, max(product_price) AS price FROM retail_products
+  WHERE type = 'product' GROUP BY product_id
+), c AS (
+  SELECT customer_id, max(nullif(customer_name, '')) AS customer_name FROM retail_customers
+  WHERE type = 'customer' GROUP BY customer_id
+)
+SELECT o.customer_id, any_value(c.customer_name) AS customer_name,
+       count(DISTINCT o.order_id) AS orders, CAST(sum(o.quantity) AS BIGINT) AS quantity,
+       sum(o.quantity * CAST(p.price AS DOUBLE)) AS spent
+FROM o LEFT JOIN p ON o.product_id = p.product_id LEFT JOIN c ON o.customer_id = c.customer_id
+GROUP BY o.customer_id
+"""
+
+
 def product_id_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total quantity per product id with its greatest product record."""
     orders, products = _tables(spark, data_dir, "retail_orders", "retail_products")

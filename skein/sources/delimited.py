@@ -120,3 +120,44 @@ def write_delimited(df: DataFrame, path: str, header: bool = False, sep: str = "
     """Store a result as delimited text, replacing earlier output at ``path``."""
     (df.write.mode("overwrite").options(**(options or {})).option("header", str(header).lower())
        .option("sep", sep).csv(path))
+
+
+# What the non-empty fields of a column must look like for each kind, most
+# specific first, and the type as which they must be readable.
+FIELD_KINDS = (
+    ("integer", r"^-?[0-9]+$", "bigint"),
+    ("number", r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$", "double"),
+    ("boolean", r"^(true|false)$", "boolean"),
+    ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "date"),
+    ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$",
+     "timestamp_ntz"),
+)
+
+
+def profile_fields(table: DataFrame) -> DataFrame:
+    """``(position, column_name, kind, filled, distinct_values)`` for each column of text.
+
+    ``kind`` is the first of ``FIELD_KINDS`` that fits every non-empty field,
+    else ``text``.  Fields are counted per value first, so each distinct
+    value is examined once and a frequent one crosses the shuffle as a count.
+    """
+    spark = table.sparkSession
+    cells = table.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.col(_quoted(c)).alias("value"))
+        for i, c in enumerate(table.columns)])).alias("cell")).select("cell.*")
+    values = (cells.filter(F.col("value") != "").groupBy("position", "value")
+                   .agg(F.count(F.lit(1)).alias("n")))
+    value = F.col("value")
+    fits = [F.bool_and(value.rlike(pattern) & value.try_cast(dtype).isNotNull()).alias(kind)
+            for kind, pattern, dtype in FIELD_KINDS]
+    stats = values.groupBy("position").agg(
+        F.sum("n").alias("filled"), F.count(F.lit(1)).alias("distinct_values"), *fits)
+    kind = F.coalesce(*[F.when(F.col(k), F.lit(k)) for k, _, _ in FIELD_KINDS], F.lit("text"))
+    names = spark.createDataFrame(list(enumerate(table.columns)), "position int, column_name string")
+    return names.join(stats, "position", "left").select(
+        "position", "column_name", kind.alias("kind"), F.coalesce("filled", F.lit(0)).alias("filled"),
+        F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"))
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
