@@ -42,7 +42,7 @@ def mentions_any(text: Column | str, terms: Sequence[str]) -> Column:
 
 def tokenize(text: Column | str) -> Column:
     """Lower-cased tokens in order, repeats kept; null text gives no tokens."""
-    tokens = F.regexp_extract_all(F.lower(_col(text)), F.lit(TOKEN_PATTERN), 0)
+    tokens = F.transform(F.regexp_extract_all(_col(text), F.lit(TOKEN_PATTERN), 0), F.lower)
     return F.coalesce(tokens, F.array().cast("array<string>"))
 
 

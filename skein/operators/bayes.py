@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.functions.text import STOP_WORDS, remove_stop_words, tokenize
-from skein.operators.relational import among_first, union_distinct
+from skein.operators.relational import among_first, lookup_join, union_distinct
+from skein.session import ensure_checkpoint_dir
 
 # Weight of a token the model has never seen, in both classes.
 UNKNOWN_WEIGHT = 1e-10
@@ -83,6 +84,7 @@ def fit(train: DataFrame, stop_words=STOP_WORDS) -> NaiveBayesModel:
     ``train`` has ``is_spam`` and ``tokens``.  N_c counts messages; stop
     words are removed before counting.
     """
+    ensure_checkpoint_dir(train.sparkSession)
     counts = train.agg(F.count_if(F.col("is_spam")).alias("spam"),
                        F.count_if(~F.col("is_spam")).alias("ham")).first()
     spam_docs, ham_docs = int(counts["spam"]), int(counts["ham"])
@@ -95,7 +97,7 @@ def fit(train: DataFrame, stop_words=STOP_WORDS) -> NaiveBayesModel:
     words = occ.select(
         "word", "spam_occ", "ham_occ",
         ((F.col("spam_occ") + 1) / F.lit(spam_docs + 2)).alias("spam_weight"),
-        ((F.col("ham_occ") + 1) / F.lit(ham_docs + 2)).alias("ham_weight"))
+        ((F.col("ham_occ") + 1) / F.lit(ham_docs + 2)).alias("ham_weight")).checkpoint()
     return NaiveBayesModel(words, spam_docs, ham_docs)
 
 
@@ -121,8 +123,8 @@ def token_scores(model: NaiveBayesModel, docs: DataFrame) -> DataFrame:
     training spam message.
     """
     exploded = docs.select("id", F.posexplode("tokens").alias("pos", "token"))
-    joined = exploded.join(model.words.select("word", "spam_occ", "spam_weight", "ham_weight"),
-                           exploded["token"] == F.col("word"), "left")
+    words = model.words.select(F.col("word").alias("token"), "spam_occ", "spam_weight", "ham_weight")
+    joined = lookup_join(exploded, words, ["token"], "left")
     return joined.select(
         "id", "pos", "token",
         F.log(F.coalesce("spam_weight", F.lit(UNKNOWN_WEIGHT))).alias("log_spam"),

@@ -8,8 +8,8 @@ Connected components use the alternating large-star / small-star rounds of
 Kiveris et al. ("Connected Components in MapReduce and Beyond", SoCC 2014).
 Each round is a few joins and aggregations keyed by node, so the number of
 rounds grows with the logarithm of the thread depth rather than with the
-depth itself, and a node with millions of neighbours is handled by partial
-aggregation and skew-split joins rather than by one task.  Every round's
+depth itself.  A node with millions of neighbours is handled by partial
+aggregation and looked up in a broadcast of such nodes, not in one task.  Every round's
 edge set is checkpointed to the session's checkpoint folder, which bounds
 the lineage and lets a lost executor recompute at most one round.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.functions.ids import parent_id, valid_parent_id
-from skein.operators.relational import global_rank
+from skein.operators.relational import global_rank, lookup_join
 from skein.session import ensure_checkpoint_dir
 
 
@@ -62,11 +62,11 @@ def in_degrees(edge_df: DataFrame, keep_null: bool = False) -> DataFrame:
                     .agg(F.count_distinct("src").alias("in_degree")))
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, nodes: int) -> DataFrame:
     """Link u and its smaller neighbours to the smallest of them."""
     down = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    low = down.groupBy("u").agg(F.min("v").alias("m"))
-    linked = down.join(low, "u")
+    low = down.groupBy("u").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
+    linked = lookup_join(down, low, ["u"], frequency="n", size=nodes)
     neighbours = (linked.filter(F.col("v") != F.col("m"))
                         .select(F.col("v").alias("u"), F.col("m").alias("v")))
     centre = low.select("u", F.col("m").alias("v"))
@@ -103,17 +103,18 @@ def component_labels(links: DataFrame, max_rounds: int = 64) -> DataFrame:
                           F.count_if(F.col("v") < F.col("u")).alias("down"),
                           F.count_if(F.col("v") > F.col("u")).alias("up"))
                      .persist(StorageLevel.MEMORY_AND_DISK))
-        unfinished = stats.filter((F.col("down") > 1) | ((F.col("down") > 0) & (F.col("up") > 0)))
-        if unfinished.limit(1).count() == 0:
+        unfinished = (F.col("down") > 1) | ((F.col("down") > 0) & (F.col("up") > 0))
+        nodes, open_nodes = stats.agg(F.count(F.lit(1)), F.count_if(unfinished)).first()
+        if open_nodes == 0:
             stats.unpersist()
             return e.select(F.col("u").alias("node"), F.col("v").alias("component"))
-        low = stats.select("u", F.least("low", "u").alias("m"))
-        large = (both.filter(F.col("v") > F.col("u")).join(low, "u")
+        low = stats.select("u", F.least("low", "u").alias("m"), "up")
+        large = (lookup_join(both.filter(F.col("v") > F.col("u")), low, ["u"], frequency="up", size=nodes)
                      .select(F.col("v").alias("u"), F.col("m").alias("v"))
                      .persist(StorageLevel.MEMORY_AND_DISK))
         # The small star reads the large star's edges more than once; they
         # are kept rather than recomputed for each read.
-        e = _small_star(large).checkpoint(eager=True)
+        e = _small_star(large, nodes).checkpoint(eager=True)
         large.unpersist()
         stats.unpersist()
     raise ComponentsDidNotConverge(f"no star forest after {max_rounds} rounds")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skein.operators.relational import lookup_join
@@ -16,7 +16,7 @@ class InfluenceDidNotSettle(RuntimeError):
 
 
 def account_influence(posts: DataFrame, user_col: str = "userid", to_col: str = "in_reply_to_userid",
-                      id_col: str = "tweetid", damping: float = 0.85, tolerance: float = 2e-5,
+                      id_col: str = "tweetid", damping: float = 0.85, tolerance: float = 4e-5,
                       max_rounds: int = 300) -> DataFrame:
     """``(userid, influence, replies)``: weighted PageRank of accounts, 1 on average.
 
@@ -35,12 +35,17 @@ def account_influence(posts: DataFrame, user_col: str = "userid", to_col: str =
     links = (replies.groupBy(F.col(user_col).alias("source"), F.col(to_col).alias("target"))
                     .agg(F.count_distinct(id_col).alias("n")).checkpoint())
     sent = links.groupBy("source").agg(F.sum("n").alias("sent"), F.count(F.lit(1)).alias("targets"))
-    shares = (lookup_join(links, sent, ["source"], frequency="targets")
-              .select("source", "target", "targets", (damping * F.col("n") / F.col("sent")).alias("share"))
-              .checkpoint())
-    degrees = shares.groupBy("source").agg(F.first("targets").alias("targets")).checkpoint()
+    senders = sent.count()
+    onward = sent.select(F.col("source").alias("target"), F.col("targets").alias("onward"))
+    shares = (lookup_join(links, sent, ["source"], frequency="targets", size=senders)
+              .select("source", "target", (damping * F.col("n") / F.col("sent")).alias("share")))
+    shares = lookup_join(shares, onward, ["target"], "left", size=senders).checkpoint()
 
-    rounds = [shares.groupBy("target").agg(F.sum("share").alias("gain")).checkpoint()]
+    def arriving(weight: Column, links: DataFrame) -> DataFrame:
+        return links.groupBy("target").agg(F.sum(weight).alias("gain"),
+                                           F.first("onward").alias("onward")).checkpoint()
+
+    rounds = [arriving(F.col("share"), shares)]
     while True:
         if len(rounds) % 3 == 0:
             sums = _sums(rounds).checkpoint()
@@ -54,10 +59,10 @@ def account_influence(posts: DataFrame, user_col: str = "userid", to_col: str =
                     break
         if len(rounds) >= max_rounds:
             raise InfluenceDidNotSettle(f"not within {tolerance} after {max_rounds} rounds")
-        gains = degrees.join(rounds[-1].withColumnRenamed("target", "source"), "source")
-        rounds.append(lookup_join(shares.drop("targets"), gains, ["source"], frequency="targets")
-                      .groupBy("target").agg(F.sum(F.col("share") * F.col("gain")).alias("gain"))
-                      .checkpoint())
+        passed = (rounds[-1].filter(F.col("onward").isNotNull())
+                  .select(F.col("target").alias("source"), "gain", F.col("onward").alias("targets")))
+        rounds.append(arriving(F.col("share") * F.col("gain"),
+                               lookup_join(shares, passed, ["source"], frequency="targets", size=senders)))
 
     accounts = (posts.select(F.explode(F.array(user_col, to_col)).alias("userid"))
                      .filter(F.col("userid").isNotNull()).distinct())

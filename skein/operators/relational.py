@@ -107,7 +107,8 @@ def inner_join(left: DataFrame, right: DataFrame, on: str | list[str]) -> DataFr
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner",
-                frequency: str | None = None, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+                frequency: str | None = None, size: int | None = None,
+                broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Join ``rows`` with a table of one row per key, however many rows share one key.
 
     A table of at most ``broadcast_rows`` rows is broadcast.  Beyond that,
@@ -116,9 +117,10 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     any size.  All other keys are joined by shuffling both sides.
 
     ``frequency`` names a column of ``table`` with each key's number of rows;
-    without it they are counted.  ``how`` is ``inner`` or ``left``.
+    without it they are counted.  ``size`` is the number of rows of ``table``
+    or a bound on it, if known.  ``how`` is ``inner`` or ``left``.
     """
-    if table.count() <= broadcast_rows:
+    if (table.count() if size is None else size) <= broadcast_rows:
         return rows.join(F.broadcast(table), list(keys), how)
     counts = (table.select(*keys, F.col(frequency).alias("_n")) if frequency
               else rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))

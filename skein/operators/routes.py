@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.operators.relational import lookup_join
+
 
 def undirected_edges(edges: DataFrame) -> DataFrame:
     """Edges keyed by (least, greatest) endpoint; repeated rows count once."""
@@ -34,16 +36,15 @@ def route_costs(routes: DataFrame, edges: DataFrame) -> DataFrame:
 
     cost sums the legs' weights and is null when any leg has no edge: a
     missing pair, an unknown city, a null stop, a leg from a city to itself,
-    or a null or empty route.  The edge table has one row per city pair, so
-    Spark broadcasts it when its measured size allows and otherwise joins by
-    shuffling; legs are summed per route with partial aggregation.
+    or a null or empty route.  A busy city pair is looked up in a broadcast,
+    whatever the size of the edge table; legs are summed per route with partial aggregation.
     """
     legs = route_legs(routes)
     e = undirected_edges(edges)
     keyed = legs.select("group_id", "route_id",
                         F.when(F.col("src") != F.col("dst"), F.least("src", "dst")).alias("x"),
                         F.when(F.col("src") != F.col("dst"), F.greatest("src", "dst")).alias("y"))
-    weighted = keyed.join(e, ["x", "y"], "left")
+    weighted = lookup_join(keyed, e, ["x", "y"], "left")
     per_route = weighted.groupBy("group_id", "route_id").agg(
         F.sum("weight").alias("_total"), F.count("weight").alias("_found"),
         F.count(F.lit(1)).alias("_legs"), F.count("x").alias("_keyed"))

@@ -63,7 +63,8 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     rerun over the same input finds its earlier output and progress, and runs
     over different inputs never share state.
     """
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    place = source if ":" in source.split("/", 1)[0] else os.path.abspath(source)
+    digest = hashlib.sha1(place.encode("utf-8")).hexdigest()[:12]
     return f"{output_root(spark)}/skein/{job}/{digest}"
 
 

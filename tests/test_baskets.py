@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 from oracle import check_against_sql, duckdb_rows
+from pyspark.sql import functions as F
 
 from skein.operators import baskets as ops
 from skein.plans import baskets as plans
@@ -133,3 +134,31 @@ def test_frequent_pairs_against_brute_force(spark):
                 exact[tuple(sorted((x, y)))] += 1
     got = {(r.item_a, r.item_b): r.n for r in ops.frequent_pairs(df, 3).collect()}
     assert got == {p: n for p, n in exact.items() if n >= 3}
+
+
+def test_association_rules_against_enumeration(spark):
+    """Rules of small baskets, repeats included, equal those of all item sets counted one by one."""
+    rows = [["a", "b", "c", "a"], ["a", "b"], ["b", "c"], ["a", "b", "c", "d"], ["d"], [""], ["", "a"]] * 3
+    held = {}
+    for basket in rows:
+        for size in range(1, 5):
+            for items in combinations(sorted(set(basket)), size):
+                held[items] = held.get(items, 0) + 1
+    want = {}
+    for items, n in held.items():
+        for item in items if n >= 6 and len(items) > 1 else ():
+            rest = tuple(i for i in items if i != item)
+            if n / held[rest] >= 0.5:
+                want[rest, item] = (n, n / held[rest], n / held[rest] / (held[(item,)] / len(rows)))
+    got = ops.association_rules(spark.createDataFrame([(r,) for r in rows], "items array<string>"),
+                                min_baskets=6, min_confidence=0.5).collect()
+    assert len(got) == len(want) > 4
+    for r in got:
+        assert (r.baskets, r.confidence, r.lift) == pytest.approx(want[tuple(r.antecedent), r.consequent])
+
+
+def test_pairs_of_a_very_long_basket(spark):
+    """Three thousand items give 4.5 million pairs without a row that holds them all."""
+    basket = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(3000)),
+                                               lambda i: i.cast("string")).alias("items"))
+    assert ops.cooccurrence_pairs(basket).count() == 3000 * 2999 // 2

@@ -19,6 +19,8 @@ CASES = [
     (plans.top_mentioners_rdd, plans.TOP_MENTIONERS_RDD_SQL),
     (plans.posts_per_user, plans.POSTS_PER_USER_SQL),
     (plans.top_posters, plans.TOP_POSTERS_SQL),
+    (plans.name_mention_counts, plans.NAME_MENTION_COUNTS_SQL),
+    (plans.posts_csv_profile, plans.POSTS_CSV_PROFILE_SQL),
     (plans.posts_head_sample, plans.POSTS_HEAD_SAMPLE_SQL),
     (plans.posts_ingest, plans.POSTS_INGEST_SQL),
 ]
@@ -85,3 +87,16 @@ def test_head_sample_with_many_copies(spark):
     df = spark.createDataFrame(rows, "tweetid bigint, userid string, t int").repartition(5)
     got = [tuple(r) for r in ops.head_sample(df, ["t", "tweetid"], 4).collect()]
     assert got == [(5, "e", None), (1, "a", 1), (2, "b", 1), (3, "c", 2)]
+
+
+def test_terms_found_in_blocks(spark):
+    """Overlapping terms, signs with a special meaning elsewhere, and several passes."""
+    texts = spark.createDataFrame([(1, "Anna.Bell wrote to ANNA"), (2, None), (3, ""), (4, "a+b [x]")],
+                                  "id int, tweet_text string")
+    terms = spark.createDataFrame([("anna",), ("anna.bell",), ("ann",), ("a+b",), ("[x]",), ("zoe",)],
+                                  "term string")
+    want = {(1, "anna"), (1, "anna.bell"), (1, "ann"), (4, "a+b"), (4, "[x]")}
+    for block in (100, 2):
+        found = ops.mentioned_terms(texts, terms, block=block).collect()
+        assert len(found) == len(want) and {tuple(r) for r in found} == want
+    assert ops.mentioned_terms(texts, terms.limit(0)).count() == 0

@@ -16,6 +16,7 @@ CASES = [
     (retail.order_product_join, retail.ORDER_PRODUCT_JOIN_SQL),
     (retail.product_quantity_totals, retail.PRODUCT_QUANTITY_TOTALS_SQL),
     (retail.retail_text_report, retail.RETAIL_TEXT_REPORT_SQL),
+    (retail.customer_spend_report, retail.CUSTOMER_SPEND_REPORT_SQL),
     (retail.product_id_totals, retail.PRODUCT_ID_TOTALS_SQL),
     (retail.retail_tagged_union, retail.RETAIL_TAGGED_UNION_SQL),
     (retail.retail_tagged_split, retail.RETAIL_TAGGED_SPLIT_SQL),
@@ -107,3 +108,11 @@ def test_whole_name_patterns_span_line_breaks(spark):
     assert [r.customer_id for r in rel.filter_matches(df, "customer_name", "J.*").collect()] == [1]
     assert [r.customer_id for r in
             rel.filter_matches(df, "customer_name", ".*Johnson.*").collect()] == [2]
+
+
+def test_dropping_a_text_table_leaves_its_files(spark, sf_small):
+    before = retail.customer_spend_report(spark, sf_small).count()
+    path = spark.sql("DESCRIBE FORMATTED retail_text.retail_orders").filter("col_name = 'Location'").first()[1]
+    spark.sql("DROP TABLE retail_text.retail_orders")
+    assert spark.read.option("header", "true").csv(path).count() > 0
+    assert retail.customer_spend_report(spark, sf_small).count() == before
