@@ -4,6 +4,10 @@ A spaced seed hashes the words under the ones of a fixed mask and ignores
 those under the zeros, so a replaced word does not hide a passage.  Seeds of
 the benchmark are joined with seeds of the texts; each hit fixes how text and
 item line up, and the words around it are then compared one by one.
+
+The two masks together leave no gap: however the replaced words are placed, a
+passage of six or more words of which 80% agree shares at least one seed with
+its item.
 """
 
 from __future__ import annotations
@@ -15,7 +19,8 @@ from skein.llm.common import broadcast_up_to
 from skein.session import ensure_checkpoint_dir
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
-MASKS = ("11101011", "11011101")
+MASKS = ("1111", "11011")
+LEAST_WORDS = 6
 BROADCAST_SEEDS = 2_000_000
 BROADCAST_HITS = 200_000
 
@@ -27,8 +32,12 @@ def hashed_words(text: Column) -> Column:
 
 
 def seeds(words: Column, masks: tuple[str, ...] = MASKS) -> Column:
-    """Hashes under every mask at every place, all places of one mask after another."""
-    span = len(masks[0])
+    """Hashes under every mask at every place, all places of one mask after another.
+
+    There are as many places as the shortest mask has.  A longer mask that
+    reaches past the last word hashes the words it still covers.
+    """
+    span = min(map(len, masks))
     places = F.sequence(F.lit(0), F.size(words) - span)
 
     def under(number: int, mask: str) -> Column:
@@ -47,8 +56,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20, share
     matched)``: the item's first word would stand at word ``place`` of the
     text (it can be negative), and ``matched`` of ``length`` words in a row
     agree there, at least ``share`` of them.  ``length`` is ``window``, or
-    the whole item if that is shorter.  All masks must be equally long; items
-    with fewer words than a mask are not looked for.  Null and empty texts
+    the whole item if that is shorter.  Items with fewer than ``LEAST_WORDS``
+    words are not looked for.  No passage is missed at a ``share`` of 0.8 or
+    more; a lower one can need other ``masks``.  Null and empty texts
     hold no passage; rows with equal ids are told apart by ``text_hash``, the
     xxhash64 of the text; repeated rows give one result row.
 
@@ -56,9 +66,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20, share
     is joined by shuffling the seeds.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    span = len(masks[0])
+    span = min(map(len, masks))
     items = (benchmark.select("item_id", hashed_words(F.col("text")).alias("item_words")).distinct()
-             .filter(F.size("item_words") >= span))
+             .filter(F.size("item_words") >= LEAST_WORDS))
     places = lambda words: F.size(words) - (span - 1)
     item_seeds = (items.select("item_id", "item_words", F.posexplode(seeds(F.col("item_words"), masks)))
                   .select("item_id", F.col("col").alias("seed"),

@@ -108,6 +108,16 @@ def test_passages_are_found_despite_replaced_words(spark):
     assert {r.doc_id for r in kept.collect()} == {50 + i for i in range(20)} | {90, 91}
 
 
+def test_no_placement_of_replaced_words_hides_a_passage(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(6, 21)}
+    rows = [(n * 10_000 + i, " ".join("changed" if place in changed else word for place, word in enumerate(words)))
+            for n, words in items.items()
+            for i, changed in enumerate(itertools.combinations(range(n), n // 5))]
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = decontamination.find_overlaps(_docs(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 10_000) for i, _ in rows}
+
+
 # -- n-gram join ------------------------------------------------------------
 
 def _shingles(text):
