@@ -12,7 +12,7 @@ own finds in the corpus.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.llm.common import text_slices
+from skein.operators.relational import lookup_join
+from skein.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("", *KINDS)
@@ -144,9 +146,12 @@ def _counted(counts: Counter) -> pa.RecordBatch:
 
 
 class Field:
-    """Potentials of the random field, as logarithms."""
+    """Potentials of the random field, as logarithms.
 
-    def __init__(self, counts: list[tuple[str, int, int, int]]):
+    ``total`` counts the labels of all words, if ``counts`` lacks some shapes.
+    """
+
+    def __init__(self, counts: list[tuple[str, int, int, int]], total: list[int] | None = None):
         size = len(LABELS)
         shapes: dict[str, np.ndarray] = {}
         pairs = np.full((2, size, size), 0.5)
@@ -156,16 +161,25 @@ class Field:
                 pairs[int(name), a, b] += n
             else:
                 shapes.setdefault(name, np.zeros(size))[b] += n
-        total = sum(shapes.values(), np.full(size, 0.5))
-        prior = total / total.sum()
-        self.unknown = np.log(prior)
-        self.shapes = {s: np.log((c + 2 * prior) / (c.sum() + 2)) for s, c in shapes.items()}
+        total = (sum(shapes.values(), np.zeros(size)) if total is None else np.array(total)) + 0.5
+        self.prior = total / total.sum()
+        self.unknown = np.log(self.prior)
+        self.shapes = {s: self.potential(c) for s, c in shapes.items()}
         pairs /= pairs.sum((1, 2), keepdims=True)
         self.pairs = np.log(pairs / (pairs.sum(2, keepdims=True) * pairs.sum(1, keepdims=True)))
 
-    def beliefs(self, shapes: list[str], links: list[tuple[int, int, int]]) -> np.ndarray:
-        """Label probabilities of each word, by damped sum-product message passing."""
-        own = np.stack([self.shapes.get(s, self.unknown) for s in shapes])
+    def potential(self, labels: np.ndarray) -> np.ndarray:
+        """What a shape says about its label, from how often it had each one."""
+        return np.log((labels + 2 * self.prior) / (labels.sum() + 2))
+
+    def beliefs(self, shapes: list[str], links: list[tuple[int, int, int]],
+                rare: dict[str, np.ndarray] | None = None) -> np.ndarray:
+        """Label probabilities of each word, by damped sum-product message passing.
+
+        ``rare`` has the potentials of shapes that the field does not hold.
+        """
+        known = ChainMap(self.shapes, rare or {})
+        own = np.stack([known.get(s, self.unknown) for s in shapes])
         if links:
             a, b, kind = np.array(links).T
             source, target = np.concatenate([a, b]), np.concatenate([b, a])
@@ -182,11 +196,12 @@ class Field:
         return own / own.sum(1, keepdims=True)
 
 
-def field_spans(text: str, field: Field, spans: list[Span], words: list[tuple[int, int]]) -> list[Span]:
+def field_spans(text: str, field: Field, spans: list[Span], words: list[tuple[int, int]],
+                rare: dict[str, np.ndarray] | None = None) -> list[Span]:
     """Entries that only the random field finds; neighbouring words of one kind are one entry."""
     if not words:
         return []
-    beliefs = field.beliefs([shape(text[a:b]) for a, b in words], _links(text, words))
+    beliefs = field.beliefs([shape(text[a:b]) for a, b in words], _links(text, words), rare)
     taken = sorted((a, b) for _, a, b in spans)
     ends = np.maximum.accumulate([b for _, b in taken]) if taken else []
     found: list[Span] = []
@@ -206,6 +221,31 @@ FOUND = T.StructType([*[T.StructField(f"n_{kind}", T.LongType()) for kind in KIN
                           T.StructField("end", T.LongType()), T.StructField("by_pattern", T.BooleanType())])))])
 
 
+def _with_rare_shapes(docs: DataFrame, shapes: DataFrame, field: Field) -> DataFrame:
+    """Add ``rare``: the label counts of each text's word shapes that ``field`` does not hold.
+
+    Frequent shapes are in the field, so no shape joined here has many rows.
+    Texts with equal hashes share one list, which then covers all of them.
+    """
+    known = frozenset(field.shapes)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                pairs = [(key, f"shape {name}")
+                         for key, text in zip(part.column("text_hash").to_pylist(), part.column("text").to_pylist())
+                         for name in {shape(text[a:b]) for a, b in clue_words(text)} - known]
+                yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in pairs], pa.int64()),
+                                                  pa.array([p[1] for p in pairs], pa.string())],
+                                                 names=["text_hash", "what"])
+
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    rare = (hashed.select("text_hash", "text").mapInArrow(listed, "text_hash long, what string").distinct()
+            .join(shapes, "what").groupBy("text_hash")
+            .agg(F.collect_list(F.struct("what", "labels")).alias("rare")).checkpoint())
+    return lookup_join(hashed, rare, ["text_hash"], "left", broadcast_rows=0).select(*docs.columns, "rare")
+
+
 def find_personal_data(docs: DataFrame, most_shapes: int = MOST_SHAPES) -> DataFrame:
     """Personal data in each row of ``docs(doc_id, text)``.
 
@@ -216,14 +256,23 @@ def find_personal_data(docs: DataFrame, most_shapes: int = MOST_SHAPES) -> DataF
     counts as empty, repeated rows and null ids pass through, an empty table
     gives no rows, further columns are ignored.
 
-    The field's potentials count all texts.  Word shapes beyond the
-    ``most_shapes`` most frequent ones are judged by their links alone.
+    The field's potentials count all texts and all word shapes.  The
+    ``most_shapes`` most frequent shapes go to every task; the counts of rarer
+    ones are joined to the texts that have them, which alters no result.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     chosen = docs.select("doc_id", "text")
+    each = [F.sum(F.when(F.col("b") == label, F.col("n")).otherwise(0)) for label in range(len(LABELS))]
     counts = (chosen.select("text").mapInArrow(_count, "what string, a int, b int, n long")
-              .groupBy("what", "a", "b").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "what", "a", "b").limit(most_shapes).collect())
-    field = Field([tuple(row) for row in counts])
+              .groupBy("what", "a").agg(F.array(*each).alias("labels"), F.sum("n").alias("n")).checkpoint())
+    shapes = counts.filter(F.col("what").startswith("shape "))
+    links = counts.filter(F.col("what").startswith("link ")).collect()
+    frequent = shapes.orderBy(F.desc("n"), "what").limit(most_shapes).collect()
+    number, *total = shapes.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(F.col("labels")[label]), F.lit(0))
+                                                     for label in range(len(LABELS))]).first()
+    field = Field([(row.what, row.a, b, n) for row in links + frequent for b, n in enumerate(row.labels)], total)
+    if number > most_shapes:
+        chosen = _with_rare_shapes(chosen, shapes.select("what", "labels"), field)
     schema = T.StructType([chosen.schema["doc_id"], *FOUND.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,9 +281,13 @@ def find_personal_data(docs: DataFrame, most_shapes: int = MOST_SHAPES) -> DataF
         for batch in batches:
             for part in text_slices(batch):
                 rows = []
-                for text in part.column("text").to_pylist():
+                texts = part.column("text").to_pylist()
+                joined = part.column("rare").to_pylist() if "rare" in part.schema.names else [None] * len(texts)
+                for text, counted in zip(texts, joined):
+                    rare = {c["what"].removeprefix("shape "): field.potential(np.array(c["labels"]))
+                            for c in counted or ()}
                     spans, words = pattern_spans(text), clue_words(text)
-                    added = field_spans(text, field, spans, words)
+                    added = field_spans(text, field, spans, words, rare)
                     every = sorted([(KINDS.index(s[0]), *s[1:], True) for s in spans]
                                    + [(KINDS.index(s[0]), *s[1:], False) for s in added])
                     rows.append({"found": [{"kind": KINDS[k], "start": a, "end": b, "by_pattern": p}
