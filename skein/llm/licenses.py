@@ -76,10 +76,11 @@ class NoticeFinder:
         for last, owners in self.pieces.iter(text):
             for number, offset, length in owners:
                 label, size, edits, pattern = self.notices[number]
-                begin = max(0, last + 1 - length - offset - edits)
-                if begin < searched.get(number, 0):
+                done = searched.get(number, 0)
+                if last < done:
                     continue
-                match = pattern.search(text, begin, begin + size + 3 * edits)
+                begin = max(0, last + 1 - length - offset - edits)
+                match = pattern.search(text, max(begin, done), begin + size + 3 * edits)
                 if match:
                     found.add((sum(match.fuzzy_counts), match.start(), match.end(), label))
                     searched[number] = match.end()
