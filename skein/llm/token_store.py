@@ -135,8 +135,8 @@ class PieceEncoder:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
+        self.added = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
         self.known: dict[str, bytes] = {}
 
     def encode(self, pieces: list[str]) -> list[bytes]:
@@ -167,9 +167,12 @@ class PieceEncoder:
         Texts are cut at blanks, at line breaks and after words, and every
         distinct piece is encoded once; ``MARK`` begins a piece that no blank
         comes before.  Texts with white space in a row, which can be one
-        token, are cut by ``PIECE`` instead.
+        token, are cut by ``PIECE`` instead.  Texts that spell out one of the
+        vocabulary's added tokens, such as an end mark, are encoded uncut.
         """
-        whole = np.flatnonzero(pc.match_substring_regex(texts, UNEVEN).to_numpy(zero_copy_only=False))
+        pattern = f"{UNEVEN}|{self.added}" if self.added else UNEVEN
+        whole = np.flatnonzero(pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False))
+        holds_added = re.compile(self.added).search if self.added else lambda text: None
         cut = pc.replace_substring_regex(texts, f"([{LATIN}])([.,!?;:])", rf"\1 {MARK}\2")
         cut = pc.binary_join_element_wise(MARK, pc.replace_substring(cut, "\n", f" \n {MARK}"), "")
         if len(whole):
@@ -184,7 +187,9 @@ class PieceEncoder:
                              for w in words.dictionary.to_pylist()])
         for i in whole:
             codes[ends[i] - 1] = len(coded)
-            coded.append(b"".join(self.encode(PIECE.findall(texts[int(i)].as_py()))))
+            text = texts[int(i)].as_py()
+            coded.append(array("H", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                         if holds_added(text) else b"".join(self.encode(PIECE.findall(text))))
         codes = np.insert(codes, ends, len(coded))
         coded.append(np.array([END_ID], "<u2").tobytes())
 
