@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm import (compression, decontamination, licenses, mixing, ngram_join, personal_data,
-                       quality, sharding, token_store)
+                       quality, sharding, token_store, whitening)
 from skein.sources.tables import table_path
 
 
@@ -80,3 +80,24 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
                         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
                         listed(F.col("found")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the 32 main components of all, in units of their deviation.
+
+    Entries are counted in steps of 1/64.  ``deviation`` is each vector's
+    exact squared distance from the mean, times the squared number of vectors;
+    it is null where that does not fit a long.
+    """
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = (whitening.usable_vectors(_table(spark, data_dir, "embeddings"), "embedding")
+               .select("vec_id", steps.alias("vector")))
+    sums = (vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col").alias("total"), F.count("col"))
+            .orderBy("pos").collect())
+    n = sums[0][2] if sums else 0
+    off = F.zip_with("vector", F.array(*[F.lit(row.total) for row in sums]).cast("array<bigint>"),
+                     lambda x, total: x * F.lit(n).cast("bigint") - total)
+    deviation = F.aggregate(off, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    exact = vectors.select("*", F.lit(n).cast("bigint").alias("n"), deviation.alias("deviation"))
+    return (whitening.whiten(exact, "vector", ["vec_id", "n", "deviation"])
+            .select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"))
