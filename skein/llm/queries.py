@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.llm import (compression, decontamination, licenses, mixing, ngram_join, personal_data,
+from skein.llm import (backoff, compression, decontamination, licenses, mixing, ngram_join, personal_data,
                        quality, sharding, token_store, whitening)
 from skein.sources.tables import table_path
 
@@ -101,3 +101,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     exact = vectors.select("*", F.lit(n).cast("bigint").alias("n"), deviation.alias("deviation"))
     return (whitening.whiten(exact, "vector", ["vec_id", "n", "deviation"])
             .select("vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a model of nine tenths of them."""
+    tenth = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return backoff.score_texts(_table(spark, data_dir, "documents").withColumn("held_out", tenth))
