@@ -34,7 +34,7 @@ ORDER = 2
 MOST_DISCOUNTED = 5
 # Most bytes of text in a chunk, unless a single text has more, and about how
 # many n-grams of all chunks one part of a table holds.
-CHUNK_BYTES = 12 << 20
+CHUNK_BYTES = 8 << 20
 PART_GRAMS = 2_000_000
 # Every text begins after START and ends with END, which is a token itself.
 # No word equals them, for they are hashes of white space.
@@ -140,7 +140,7 @@ class Chunk:
         self.row, self.order = row, order
         self.first = np.flatnonzero(codes == len(words) - 2)
         self.sizes = np.diff(np.append(self.first, len(codes)))
-        self.place = np.arange(len(codes)) - np.repeat(self.first, self.sizes)
+        self.place = (np.arange(len(codes)) - np.repeat(self.first, self.sizes)).astype(np.int32)
         held = np.array([h is None or h for h in row["held_out"]], bool)
         self.trains = np.repeat(~held, self.sizes)
         word = words[codes]
@@ -152,7 +152,7 @@ class Chunk:
             key = np.where(self.place >= length - 1, gram & ~LENGTH_MASK | np.uint64(length), START | LENGTH_MASK)
             keys.append(np.where(self.place == 0, START | LENGTH_MASK, key))
         self.keys, index = np.unique(np.concatenate(keys), return_inverse=True)
-        self.index = index.reshape(order, -1)
+        self.index = index.astype(np.int32).reshape(order, -1)
 
     def history(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Which tokens have a context of ``length`` words, and the places of these contexts in ``keys``."""

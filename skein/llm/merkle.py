@@ -14,6 +14,7 @@ and bytes where they are stored.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from hashlib import sha256
 
 import pyarrow as pa
@@ -30,7 +31,7 @@ BLOCK = ARITY ** 8
 HEIGHT = 1 << 56
 # Nodes above more than one in so many leaves are broadcast to the climb; a
 # level has no more of them than this.
-BUSY_NODES = 20_000
+BUSY_NODES = 200_000
 
 NODES = ("tree string, size long, place long, node long, digest binary, leaves long, parent long, "
          "before binary, after binary")
@@ -55,31 +56,34 @@ def leaf_digest(*fields: str | Column) -> Column:
                              for t in texts]), 256)
 
 
-def _hash_block(table: pa.Table) -> pa.Table:
-    """Link up to ``BLOCK`` neighbours of one tree to the nodes above them, level by level.
+def _hash_block(most: int) -> Callable[[pa.Table], pa.Table]:
+    """Function that links up to ``most`` neighbours of one tree to the nodes above them.
 
     The one node left at the top has no parent yet; its size and place are
     those it has among the tops of the tree's other blocks.
     """
-    table = table.sort_by("place")
-    tree, size, block = (table[c][0].as_py() for c in ("tree", "size", "block"))
-    level = list(zip(table["node"].to_pylist(), table["digest"].to_pylist(), table["leaves"].to_pylist()))
-    rows, width = [], 1
-    while size > 1 and width < BLOCK:
-        above = []
-        for first in range(0, len(level), ARITY):
-            run = level[first:first + ARITY]
-            parent = run[0][0] + HEIGHT
-            digests = [digest for _, digest, _ in run]
-            rows.extend((None, None, None, node, None, leaves, parent, b"".join(digests[:at]),
-                         b"".join(digests[at + 1:])) for at, (node, _, leaves) in enumerate(run))
-            above.append((parent, sha256("".join(d.hex() for d in digests).encode()).digest(),
-                          sum(leaves for _, _, leaves in run)))
-        level, size, width = above, -(-size // ARITY), width * ARITY
-    rows.extend((tree, size, block, *top, None, None, None) for top in level)
-    kinds = [pa.string(), *[pa.int64()] * 3, pa.binary(), *[pa.int64()] * 2, *[pa.binary()] * 2]
-    return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
-                    [*MEMBER, "parent", "before", "after"])
+    def link(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place")
+        tree, size, block = (table[c][0].as_py() for c in ("tree", "size", "block"))
+        level = list(zip(table["node"].to_pylist(), table["digest"].to_pylist(), table["leaves"].to_pylist()))
+        rows, width = [], 1
+        while size > 1 and width < most:
+            above = []
+            for first in range(0, len(level), ARITY):
+                run = level[first:first + ARITY]
+                parent = run[0][0] + HEIGHT
+                digests = [digest for _, digest, _ in run]
+                rows.extend((None, None, None, node, None, leaves, parent, b"".join(digests[:at]),
+                             b"".join(digests[at + 1:])) for at, (node, _, leaves) in enumerate(run))
+                above.append((parent, sha256("".join(d.hex() for d in digests).encode()).digest(),
+                              sum(leaves for _, _, leaves in run)))
+            level, size, width = above, -(-size // ARITY), width * ARITY
+        rows.extend((tree, size, block, *top, None, None, None) for top in level)
+        kinds = [pa.string(), *[pa.int64()] * 3, pa.binary(), *[pa.int64()] * 2, *[pa.binary()] * 2]
+        return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
+                        [*MEMBER, "parent", "before", "after"])
+
+    return link
 
 
 def _grow(members: DataFrame, folder: str) -> DataFrame:
@@ -93,7 +97,7 @@ def _grow(members: DataFrame, folder: str) -> DataFrame:
     while True:
         path = f"{folder}/pass={step}"
         (members.withColumn("block", F.floor(F.col("place") / BLOCK)).groupBy("tree", "block")
-         .applyInArrow(_hash_block, NODES).write.parquet(path))
+         .applyInArrow(_hash_block(BLOCK), NODES).write.parquet(path))
         highest = spark.read.schema(NODES).parquet(path).filter("parent IS NULL").select(MEMBER)
         done = highest.filter("size = 1")
         tops = done if tops is None else tops.unionByName(done)

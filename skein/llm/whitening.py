@@ -134,22 +134,26 @@ def leading_components(multiply: Callable[[np.ndarray], np.ndarray], dim: int, w
             if width == dim:
                 return values[:wanted], block[:, :wanted]
             _, largest, missed = _extent(multiply, rng.standard_normal(dim), block, dim)
-            if largest <= values[wanted - 1] * (1 + 1e-9):
+            if largest <= values[wanted - 1] * (1 + 1e-9) + TOLERANCE * dim * values[0]:
                 return values[:wanted], block[:, :wanted]
             block = np.linalg.qr(np.column_stack([block[:, :-1], missed]))[0]
             continue
 
-        # The polynomial stays below 1 from ``least`` to the block's smallest
-        # value and grows fast above.  Its degree is held down where the
-        # largest components would drown the last wanted one.
-        top = max(values[-1], least + 1e-9 * values[0])
+        # Components already found are kept out of the filter, for they would
+        # drown the others.  The polynomial stays below 1 from ``least`` to the
+        # block's smallest value and grows fast above; its degree is held down
+        # where the largest value left is far above the last wanted one.
+        done = int(np.argmax(residuals > TOLERANCE * dim * values[0]))
+        found, largest = block[:, :done], values[done]
+        top = max(values[-1], least + 1e-7 * largest)
         centre, half = (top + least) / 2, (top - least) / 2
-        growth = np.arccosh(np.maximum(1, (values[[0, wanted - 1]] - centre) / half))
-        degree = int(np.clip(18 / max(growth[0] - growth[1], 1e-9), 2, DEGREE))
-        before, now = block, (product - centre * block) / half
+        growth = np.arccosh(np.maximum(1, (values[[done, wanted - 1]] - centre) / half))
+        degree = int(np.clip(18 / max(growth[0] - growth[1], 1e-9), 1, DEGREE))
+        before, now = block[:, done:], (product[:, done:] - centre * block[:, done:]) / half
         for _ in range(degree - 1):
+            now -= found @ (found.T @ now)
             before, now = now, 2 * (multiply(now) - centre * now) / half - before
-        block = np.linalg.qr(now)[0]
+        block = np.linalg.qr(np.column_stack([found, now]))[0]
     raise ComponentsNotCertified(f"largest residual {residuals.max():g} after {MOST_ROUNDS} rounds")
 
 
