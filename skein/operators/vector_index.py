@@ -1,13 +1,15 @@
 """Approximate vector search over an index stored once and read in part.
 
-The corpus is dealt into lists of similar vectors, each list in its own
-folder.  A search reads only the folders of the lists nearest its queries, so
-its cost follows the lists it probes and not the size of the corpus.
+The corpus is dealt into lists of similar vectors and stored list by list, in
+small Parquet row groups.  A search compares its queries with the lists
+nearest them only.  Up to ten probed lists are read alone; of more, Spark skips
+the row groups before the first and after the last.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 from pyspark.errors import AnalysisException
@@ -21,6 +23,8 @@ from skein.operators.vectors import (DIM, SIMILARITY_CELLS, _search, _search_all
 MAX_LISTS = 4096
 # The lists' centres are fitted to about this many rows for each list; every row is indexed.
 ROWS_PER_CENTRE = 256
+ROWS_PER_FILE = 500_000
+ROW_GROUP_BYTES = 1 << 20
 CALIBRATION_QUERIES = 64
 TARGET_RECALL = 0.97
 
@@ -36,7 +40,7 @@ def build_index(corpus: DataFrame, path: str, questions: DataFrame | None = None
                 target_recall: float = TARGET_RECALL, seed: int = 7, dim: int = DIM) -> None:
     """Store all usable rows of ``corpus`` (vec_id, embedding) as an index at ``path``.
 
-    ``rows/list=<n>`` holds the rows nearest centre n; ``centres`` holds the
+    ``rows`` holds each row with its nearest centre's number; ``centres`` the
     centres, their numbers of rows, and how many lists a search has to probe.
     That number is fitted to a sample of ``questions`` (query_id, embedding)
     like those to come, or else of the corpus: it is the smallest that finds
@@ -50,9 +54,10 @@ def build_index(corpus: DataFrame, path: str, questions: DataFrame | None = None
     if not len(centres):
         centres = np.eye(1, dim)
     owners = assign_clusters(rows, centres, dim, keep_embedding=True)
-    # One task for each list, or several for one that holds very many rows.
-    (owners.withColumnRenamed("cluster", "list").hint("rebalance", "list")
-     .write.mode("overwrite").partitionBy("list").parquet(f"{path}/rows"))
+    # Cut by id too, so a list that holds very many rows fills several files.
+    (owners.withColumnRenamed("cluster", "list")
+     .repartitionByRange(max(1, math.ceil(n / ROWS_PER_FILE)), "list", "vec_id").sortWithinPartitions("list")
+     .write.mode("overwrite").option("parquet.block.size", ROW_GROUP_BYTES).parquet(f"{path}/rows"))
     stored = read_rows(spark, path)
     sizes = dict(stored.groupBy("list").count().collect())
 
@@ -66,11 +71,10 @@ def build_index(corpus: DataFrame, path: str, questions: DataFrame | None = None
                           ).coalesce(1).write.mode("overwrite").parquet(f"{path}/centres")
 
 
-def read_rows(spark: SparkSession, path: str, lists: list[int] | None = None) -> DataFrame:
+def read_rows(spark: SparkSession, path: str, lists: Iterable[int] | None = None) -> DataFrame:
     """``(vec_id, embedding, list)`` of the index's rows, or of some lists only."""
-    folders = [f"{path}/rows"] if lists is None else [f"{path}/rows/list={i}" for i in lists]
-    return (spark.read.schema("vec_id long, embedding array<double>, list int")
-            .option("basePath", f"{path}/rows").parquet(*folders))
+    rows = spark.read.schema("vec_id long, embedding array<double>, list int").parquet(f"{path}/rows")
+    return rows if lists is None else rows.filter(F.col("list").isin(sorted({int(i) for i in lists})))
 
 
 def _probes_needed(stored: DataFrame, asked: DataFrame, centres: np.ndarray, target_recall: float, dim: int,
@@ -104,13 +108,12 @@ def search_index(spark: SparkSession, path: str, queries: DataFrame, top_n: int
     Similarities are exact.  Each query gets ``top_n`` rows if the index has
     that many.
     """
-    table = spark.read.parquet(f"{path}/centres").orderBy("list").collect()
+    table = sorted(spark.read.parquet(f"{path}/centres").collect(), key=lambda row: row.list)
     centres, sizes = np.array([row.centre for row in table]), np.array([row.rows for row in table])
     found = None
     for targets, meta in query_chunks(queries, dim=dim) if sizes.sum() else ():
         near = _nearest_lists(targets.vectors, centres, sizes, table[0].probes, top_n)
-        probed = [int(i) for i in np.unique(near) if i >= 0 and sizes[i]]
-        hits = _with_meta(_search(read_rows(spark, path, probed), targets, top_n, label_col="list", probes=near,
+        hits = _with_meta(_search(read_rows(spark, path, near[near >= 0]), targets, top_n, label_col="list", probes=near,
                                   dim=dim), meta, "query_id", ())
         found = hits if found is None else found.unionByName(hits)
     if found is None:
