@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.operators.relational import top_k_per_group
+from skein.operators.relational import rank_in_groups, top_k_per_group
 from skein.session import ensure_checkpoint_dir
 from skein.sources.delimited import split_fields
 
@@ -94,7 +94,7 @@ def related_items(pairs: DataFrame, symmetric: bool = True) -> DataFrame:
         forward = forward.filter(F.col("item") != F.col("partner"))
         backward = forward.select(F.col("partner").alias("item"), F.col("item").alias("partner"), "n")
         forward = forward.unionByName(backward)
-    ranked = top_k_per_group(forward, "item", [F.col("n").desc(), F.col("partner").asc()], None)
+    ranked = rank_in_groups(forward, "item", [F.col("n").desc(), F.col("partner").asc()])
     return ranked.select("item", "partner", "n", F.col("rank").cast("int"))
 
 

@@ -344,3 +344,31 @@ def accuracy(df: DataFrame, prediction: str = "prediction", label: str = "label"
     """One row: the share of rows whose prediction equals the label."""
     hit = (F.col(prediction) == F.col(label)).cast("double")
     return df.agg(F.avg(hit).alias("accuracy"))
+
+
+def compare_groups(df: DataFrame, cols: Sequence[str], group: str, zero_is_missing: Sequence[str] = ()) -> DataFrame:
+    """``(feature, outcome, records, missing, mean, median, deviation)`` of each column in each group.
+
+    A value is missing if it is null, not a number or, in some columns, zero.
+    The median is exact.  Equal values are counted first, so a group's median
+    needs its distinct values only.
+    """
+    def value(name: str) -> Column:
+        number = F.col(name).cast("double")
+        there = ~F.isnan(number) & ((number != 0) if name in zero_is_missing else F.lit(True))
+        return F.struct(F.lit(name).alias("feature"), F.when(there, number).alias("value"))
+
+    cells = df.select(F.col(group).cast("int").alias("outcome"), F.explode(F.array(*map(value, cols))).alias("cell"))
+    counts = cells.groupBy("outcome", "cell.feature", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    there = F.when(F.col("value").isNotNull(), F.col("n"))
+    stats = counts.groupBy("feature", "outcome").agg(
+        F.sum("n").alias("records"), F.coalesce(F.sum(there), F.lit(0)).alias("known"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum(there)).alias("mean"),
+        F.percentile("value", 0.5, F.col("n")).alias("median"))
+    # Squares are taken around the mean, for precision.
+    off = (counts.join(F.broadcast(stats.select("feature", "outcome", "mean")), ["feature", "outcome"])
+           .groupBy("feature", "outcome")
+           .agg(F.sqrt(F.sum((F.col("value") - F.col("mean")) ** 2 * F.col("n")) / F.sum(there)).alias("deviation")))
+    return stats.join(off, ["feature", "outcome"]).select(
+        "feature", "outcome", "records", (F.col("records") - F.col("known")).alias("missing"), "mean", "median",
+        "deviation")

@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +12,8 @@ from skein.operators.relational import count_by, count_distinct_by, top_k
 
 MODES = ("task", "sql", "rdd")
 
-# Most terms searched for in one pass over the texts.
-TERM_BLOCK = 500_000
+# Characters by which a term is looked up in the texts.
+SEED_CHARS = 5
 
 
 def mention_predicate(lexicon: Sequence[str], locations: Sequence[str], lang: str = "ru",
@@ -91,45 +88,34 @@ def head_sample(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
 
 
 def mentioned_terms(texts: DataFrame, terms: DataFrame, text_col: str = "tweet_text",
-                    block: int = TERM_BLOCK) -> DataFrame:
+                    seed: int = SEED_CHARS) -> DataFrame:
     """``texts`` without the text column, once for each ``term`` that a text contains.
 
     Texts are lower-cased, terms taken as they are; a null text contains
-    nothing.  Each task finds all terms in one pass over its texts.  A larger
-    lexicon is searched for in blocks of about ``block`` terms, so no
-    executor has to hold it whole.
+    nothing.  Both sides stay distributed: each term is looked for by one run
+    of ``seed`` of its characters, or by all of a shorter term, and only texts
+    that hold this run are searched for the whole term.  Of a term's runs the
+    one that the fewest terms share is taken, so common beginnings cause few
+    vain searches.
     """
-    others = [c for c in texts.columns if c != text_col]
-    lowered = texts.filter(F.col(text_col).isNotNull()).select(*others, F.lower(text_col).alias("_text"))
-    schema = lowered.drop("_text").schema.add("term", "string")
-    blocks = max(1, math.ceil(terms.count() / block))
-    found = None
-    for number in range(blocks):
-        part = terms.filter(F.pmod(F.xxhash64("term"), F.lit(blocks)) == number).select("term")
-        words = texts.sparkSession.sparkContext.broadcast([row.term for row in part.collect()])
-        hits = lowered.mapInArrow(_term_finder(words), schema)
-        found = hits if found is None else found.unionByName(hits)
-    return found
-
-
-def _term_finder(words):
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = ahocorasick.Automaton()
-        for word in words.value:
-            matcher.add_word(word, word)
-        if not len(matcher):
-            return
-        matcher.make_automaton()
-        for batch in batches:
-            rows, terms = [], []
-            for row, text in enumerate(batch.column("_text").to_pylist()):
-                found = {word for _, word in matcher.iter(text)}
-                rows.extend([row] * len(found))
-                terms.extend(found)
-            kept = batch.drop_columns(["_text"]).take(pa.array(rows, pa.int64()))
-            yield kept.append_column("term", pa.array(terms, pa.string()))
-
-    return find
+    runs = terms.select("term", F.explode(F.when(F.length("term") <= seed, F.array("term"))
+                                          .otherwise(_runs(F.col("term"), seed))).alias("seed"))
+    shared = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
+    seeds = runs.join(shared, "seed").groupBy("term").agg(F.min(F.struct("n", "seed"))["seed"].alias("seed"))
+
+    text = F.lower(text_col)
+    keyed = texts.filter(F.col(text_col).isNotNull()).withColumn("_text", text).withColumn("_key", F.xxhash64(text))
+    lengths = [row[0] for row in seeds.select(F.length("seed")).distinct().collect()]
+    held = F.array_distinct(F.concat(F.array().cast("array<string>"), *[_runs(F.col("_text"), n) for n in lengths]))
+    possible = (keyed.select("_key", F.explode(held).alias("seed")).join(seeds, "seed")
+                .select("_key", "term").distinct())
+    return (keyed.join(possible, "_key").filter(F.contains("_text", "term"))
+            .drop(text_col, "_text", "_key"))
+
+
+def _runs(text: Column, length: int) -> Column:
+    """All runs of ``length`` characters in a text, overlapping ones included."""
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{length}}}))"), F.lit(1))
 
 
 def name_mention_counts(posts: DataFrame, name_cols: Sequence[str]) -> DataFrame:

@@ -231,6 +231,18 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
                   .drop("_part", "_row", "_pos", "_offset"))
 
 
+def rank_in_groups(df: DataFrame, group: str, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number the rows of each group 1..n, a large group across several tasks.
+
+    All rows are ranked together, group by group, and each group's first place
+    is taken off.  The order must be total within a group, and ``group`` not null.
+    """
+    placed = global_rank(df, [F.col(group).asc(), *order], "_place")
+    firsts = placed.groupBy(group).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_size"))
+    return (lookup_join(placed, firsts, [group], frequency="_size")
+            .withColumn(rank_col, F.col("_place") - F.col("_first") + 1).drop("_place", "_first", "_size"))
+
+
 def among_first(df: DataFrame, order: Sequence[str], n: int) -> Column:
     """Whether a row of ``df`` is one of the first n by the columns ``order``.
 

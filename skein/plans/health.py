@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skein.operators import learning as ops
+from skein.session import job_folder
+from skein.sources import delimited
 from skein.sources.tables import HEALTH_FEATURES, HEALTH_LABEL, read_table
 
 TEST_SIZE = 0.3
@@ -150,3 +152,38 @@ SELECT feature, r,
        row_number() OVER (ORDER BY abs(r) ASC NULLS FIRST, feature) > 2 AS kept
 FROM c
 """
+
+
+# In these features zero means that nothing was measured.
+ZERO_IS_MISSING = [f for f in HEALTH_FEATURES if f != "Pregnancies"]
+
+
+def health_csv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measurement of people with and without diabetes side by side, from comma-separated text.
+
+    The records are stored as text with a header line; their types are found
+    from the text alone.
+    """
+    path = job_folder(spark, "health_csv_summary", data_dir) + "/records"
+    delimited.write_delimited(read_table(spark, data_dir, "health_records"), path, header=True,
+                              options=delimited.UNCHANGED_TEXT)
+    records = delimited.read_csv_inferred(spark, path, [*HEALTH_FEATURES, HEALTH_LABEL])
+    return ops.compare_groups(records, HEALTH_FEATURES, HEALTH_LABEL, ZERO_IS_MISSING)
+
+
+HEALTH_CSV_SUMMARY_SQL = """
+WITH cells AS (
+  UNPIVOT (SELECT Outcome, CAST(COLUMNS(* EXCLUDE (record_id, Outcome)) AS DOUBLE) FROM health_records)
+  ON COLUMNS(* EXCLUDE Outcome) INTO NAME feature VALUE v
+), groups AS (
+  SELECT Outcome, count(*) AS records FROM health_records GROUP BY Outcome
+), known AS (
+  SELECT feature, Outcome, count(*) AS n, avg(v) AS mean, median(v) AS median, stddev_pop(v) AS deviation
+  FROM cells WHERE NOT isnan(v) AND (v <> 0 OR feature = 'Pregnancies') GROUP BY feature, Outcome
+), features AS (
+  SELECT unnest(['Pregnancies', 'Glucose', 'BloodPressure', 'SkinThickness', 'Insulin', 'BMI',
+                 'DiabetesPedigreeFunction', 'Age']) AS feature
+)
+SELECT f.feature, g.Outcome AS outcome, g.records, g.records - coalesce(n, 0) AS missing, mean, median, deviation
+FROM features f CROSS JOIN groups g LEFT JOIN known k ON k.feature = f.feature AND k.Outcome = g.Outcome
+"""

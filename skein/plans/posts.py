@@ -224,19 +224,13 @@ def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence.account_influence(posts(spark, data_dir))
 
 
-# A file of posts holds line breaks within fields, so one task reads it whole;
-# files are kept to this many rows.
-ROWS_PER_FILE = 100_000
-
 
 def posts_csv_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each column of the post export holds, found from comma-separated text alone."""
     path = job_folder(spark, "posts_csv_profile", data_dir) + "/posts"
     delimited.write_delimited(posts(spark, data_dir), path, header=True, options={
-        **delimited.UNCHANGED_TEXT, "maxRecordsPerFile": str(ROWS_PER_FILE),
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
-    table = (spark.read.options(**delimited.UNCHANGED_TEXT).option("header", "true")
-             .option("multiLine", "true").csv(path))
+        **delimited.UNCHANGED_TEXT, "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"})
+    table = spark.read.options(**delimited.UNCHANGED_TEXT).option("header", "true").csv(path)
     return delimited.profile_fields(table)
 
 

@@ -19,7 +19,8 @@ from skein.operators.retail import product_id_totals as _id_totals
 from skein.operators.retail import customer_spend, product_totals
 from skein.session import job_folder
 from skein.sources import delimited, warehouse
-from skein.sources.tables import RETAIL_ORDERS_SCHEMA, read_table
+from skein.sources.tables import (RETAIL_ORDERS_SCHEMA, RETAIL_PRODUCTS_SCHEMA, read_table,
+                                  table_path)
 
 # The report constants: the customer surname, the name prefix, the two
 # whole-name patterns, the order cut-off day and the price bound.
@@ -321,11 +322,27 @@ def append_orders(batch: DataFrame, table_location: str, batch_id: str) -> DataF
                                     T.StructType(RETAIL_ORDERS_SCHEMA.fields[1:]))
 
 
+def take_in_orders(spark: SparkSession, folder: str, location: str, replace: bool = False) -> int:
+    """Add order files that have arrived in ``folder`` to the table ``warehouse.retail_orders``.
+
+    Each file is added once, however often the job runs; ``replace`` starts
+    the table anew with the files that are there.  Rows whose ``type`` is not
+    ``order`` are skipped.  Returns the number of rows added.
+    """
+    def orders(paths: list[str]) -> DataFrame:
+        return (spark.read.schema(RETAIL_ORDERS_SCHEMA).parquet(*paths)
+                .filter(F.col("type") == F.lit("order")).select(*ORDER_COLUMNS))
+
+    added = warehouse.append_new_files(spark, folder, orders, location, replace)
+    warehouse.register_committed(spark, "retail_orders", location, T.StructType(RETAIL_ORDERS_SCHEMA.fields[1:]))
+    return added
+
+
 def retail_orders_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the raw order batch to the warehouse orders table, idempotently."""
-    location = f"{job_folder(spark, 'retail_orders_append', data_dir)}/orders"
-    (batch,) = _tables(spark, data_dir, "retail_orders")
-    return append_orders(batch, location, warehouse.batch_of_files(batch))
+    """Append the raw order files to the warehouse orders table, each file once."""
+    location = f"{job_folder(spark, 'retail_orders_append', data_dir)}/order_files"
+    take_in_orders(spark, table_path(data_dir, "retail_orders"), location)
+    return spark.table("warehouse.retail_orders")
 
 
 RETAIL_ORDERS_APPEND_SQL = """
@@ -334,6 +351,22 @@ FROM retail_orders WHERE type = 'order'
 """
 
 
+def import_products(spark: SparkSession, folder: str, store: str) -> tuple[DataFrame, DataFrame]:
+    """Import headed comma-separated product files into a typed table, replacing the last import.
+
+    Names may hold line breaks, quotes and commas.  Returns the table and the
+    quarantine, where records whose id or price can't be read keep their text.
+    Records of another ``type`` are ignored.
+    """
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in RETAIL_PRODUCTS_SCHEMA])
+    records = (delimited.read_delimited(spark, folder, as_text, options=delimited.UNCHANGED_TEXT)
+               .filter(F.col("type") == F.lit("product")).drop("type"))
+    parts = delimited.typed_or_bad(records, T.StructType(RETAIL_PRODUCTS_SCHEMA.fields[1:]))
+    for rows, name in zip(parts, ("products", "quarantine")):
+        rows.write.mode("overwrite").parquet(f"{store}/{name}")
+    return spark.read.parquet(f"{store}/products"), spark.read.parquet(f"{store}/quarantine")
+
+
 def retail_query_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, run the five reports over it, store each as CSV.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,12 @@ from pyspark.sql import types as T
 # White space removed from the two ends of a raw line: space, tab, CR, LF.
 LINE_EDGE_BLANKS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 
-# Writer and reader options under which text without line breaks comes back
-# unchanged, blanks, quotes and backslashes included; empty text becomes null.
+# Writer and reader options under which text comes back unchanged: blanks,
+# quotes, backslashes and line breaks included; empty text becomes null.  A file
+# whose fields may hold line breaks is read by one task, so files are kept small.
 UNCHANGED_TEXT = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false",
-                  "ignoreTrailingWhiteSpace": "false"}
+                  "ignoreTrailingWhiteSpace": "false", "multiLine": "true", "lineSep": "\n",
+                  "maxRecordsPerFile": "200000"}
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
@@ -32,11 +36,24 @@ def read_csv_inferred(spark: SparkSession, path: str, columns: Sequence[str] | N
     Inference reads the data an extra time; prefer :func:`read_delimited`
     with a declared schema for production inputs.
     """
-    df = (spark.read.option("header", "true").option("inferSchema", "true")
-          .option("escape", '"').option("multiLine", str(multiline).lower()).csv(path))
+    df = (spark.read.options(**UNCHANGED_TEXT).option("header", "true").option("inferSchema", "true")
+          .option("multiLine", str(multiline).lower()).csv(path))
     return df.select(*columns) if columns else df
 
 
+def typed_or_bad(texts: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Split records of text into typed ones and bad ones.
+
+    ``texts`` has the columns of ``schema``, all as text.  A record is bad if
+    one of its fields holds text that is no value of the field's type; it
+    keeps all its fields as they were.  A null field is null in any type.
+    """
+    fields = {f.name: F.col(_quoted(f.name)) for f in schema}
+    typed = {f.name: fields[f.name].try_cast(f.dataType) for f in schema}
+    bad = reduce(or_, [fields[name].isNotNull() & typed[name].isNull() for name in fields], F.lit(False))
+    return texts.filter(~bad).select(*[typed[name].alias(name) for name in fields]), texts.filter(bad)
+
+
 def strip_line(col: Column | str) -> Column:
     """Remove blanks, tabs, CR and LF from both ends (not from inside)."""
     c = F.col(col) if isinstance(col, str) else col
@@ -125,11 +142,11 @@ def write_delimited(df: DataFrame, path: str, header: bool = False, sep: str = "
 # What the non-empty fields of a column must look like for each kind, most
 # specific first, and the type as which they must be readable.
 FIELD_KINDS = (
-    ("integer", r"^-?[0-9]+$", "bigint"),
-    ("number", r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$", "double"),
-    ("boolean", r"^(true|false)$", "boolean"),
-    ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "date"),
-    ("timestamp", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$",
+    ("integer", r"\A-?[0-9]+\z", "bigint"),
+    ("number", r"\A-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z", "double"),
+    ("boolean", r"\A(true|false)\z", "boolean"),
+    ("date", r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "date"),
+    ("timestamp", r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z",
      "timestamp_ntz"),
 )
 

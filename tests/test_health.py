@@ -16,6 +16,7 @@ CASES = [
     (plans.standardize_features, plans.STANDARDIZE_FEATURES_SQL),
     (plans.correlation_matrix, plans.CORRELATION_MATRIX_SQL),
     (plans.select_features, plans.SELECT_FEATURES_SQL),
+    (plans.health_csv_summary, plans.HEALTH_CSV_SUMMARY_SQL),
 ]
 
 

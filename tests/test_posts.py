@@ -89,14 +89,14 @@ def test_head_sample_with_many_copies(spark):
     assert got == [(5, "e", None), (1, "a", 1), (2, "b", 1), (3, "c", 2)]
 
 
-def test_terms_found_in_blocks(spark):
+def test_terms_found_by_any_seed(spark):
     """Overlapping terms, signs with a special meaning elsewhere, and several passes."""
     texts = spark.createDataFrame([(1, "Anna.Bell wrote to ANNA"), (2, None), (3, ""), (4, "a+b [x]")],
                                   "id int, tweet_text string")
     terms = spark.createDataFrame([("anna",), ("anna.bell",), ("ann",), ("a+b",), ("[x]",), ("zoe",)],
                                   "term string")
     want = {(1, "anna"), (1, "anna.bell"), (1, "ann"), (4, "a+b"), (4, "[x]")}
-    for block in (100, 2):
-        found = ops.mentioned_terms(texts, terms, block=block).collect()
+    for seed in (1, 2, 5, 100):
+        found = ops.mentioned_terms(texts, terms, seed=seed).collect()
         assert len(found) == len(want) and {tuple(r) for r in found} == want
     assert ops.mentioned_terms(texts, terms.limit(0)).count() == 0

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import pytest
 from oracle import check_against_sql, duckdb_rows
 
@@ -78,7 +79,6 @@ def test_hand_built_answers(spark, tmp_path):
 
 def test_orders_append_is_idempotent(spark, sf_small, scratch):
     """A rerun after success, or after a stop before the commit record, adds nothing."""
-    import os
 
     from skein.sources import warehouse
     from skein.sources.tables import read_table
@@ -116,3 +116,36 @@ def test_dropping_a_text_table_leaves_its_files(spark, sf_small):
     spark.sql("DROP TABLE retail_text.retail_orders")
     assert spark.read.option("header", "true").csv(path).count() > 0
     assert retail.customer_spend_report(spark, sf_small).count() == before
+
+
+def test_text_reports_keep_line_breaks(spark, scratch):
+    """Made-up records whose names hold line breaks, as delivered texts may."""
+    folder = os.path.join(scratch, "broken-lines")
+    tables = {
+        "retail_products": ([("product", 1, "Tea\nset", 2.5), ("product", 2, "Cup\r", 1.0)],
+                            "type string, product_id long, product_name string, product_price float"),
+        "retail_customers": ([("customer", 7, "Ann\nLee", None)],
+                             "type string, customer_id long, customer_name string, customer_email string"),
+        "retail_orders": ([("order", 1, 1, 2, "2023-01-01", 7), ("order", 2, 2, 1, "2023-01-02", 7)],
+                          "type string, order_id long, product_id long, quantity int, order_date string, "
+                          "customer_id long"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+    assert sorted(tuple(r) for r in retail.retail_text_report(spark, folder).collect()) == [
+        ("Cup\r", 1.0, 1), ("Tea\nset", 2.5, 2)]
+    assert [tuple(r) for r in retail.customer_spend_report(spark, folder).collect()] == [(7, "Ann\nLee", 2, 3, 6.0)]
+
+
+def test_import_sets_bad_product_files_apart(spark, scratch):
+    """Made-up delivery with a header, another record type, a broken price and a line break."""
+    folder = os.path.join(scratch, "product-files")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.csv"), "w", encoding="utf-8", newline="") as file:
+        file.write('type,product_id,product_name,product_price\nproduct,1,"Tea\nset",2.5\nproduct,2,Cup,unknown\n'
+                   "customer,3,Ann,x\nproduct,4,,\n")
+    store = os.path.join(scratch, "products")
+    for _ in range(2):
+        table, bad = retail.import_products(spark, folder, store)
+        assert sorted(table.collect()) == [(1, "Tea\nset", 2.5), (4, None, None)]
+        assert [tuple(r) for r in bad.collect()] == [("2", "Cup", "unknown")]

@@ -101,3 +101,63 @@ def test_warehouse_overwrite_and_append(spark, scratch):
     assert spark.read.parquet(os.path.join(root, "orders_t")).count() == 3
     warehouse.load_warehouse({"orders_t": (raw, "order")}, root, mode="append")
     assert spark.table("warehouse.orders_t").count() == 6
+
+
+def test_new_files_are_added_once(spark, scratch):
+    """A file that joins the folder adds its own rows only, also after a run that stopped part way."""
+    folder, location = _folder(scratch, "arrived"), _folder(scratch, "intake")
+    schema = T.StructType([T.StructField("n", T.LongType())])
+
+    def arrive(*numbers):
+        spark.createDataFrame([(n,) for n in numbers], schema).coalesce(1).write.mode("append").parquet(folder)
+
+    def take_in(**options):
+        added = warehouse.append_new_files(
+            spark, folder, lambda paths: spark.read.schema(schema).parquet(*paths), location, **options)
+        name = warehouse.register_committed(spark, "arrived_numbers", location, schema)
+        return added, sorted(r.n for r in spark.sql(f"SELECT n FROM {name}").collect())
+
+    arrive()
+    assert take_in() == (0, [])
+    arrive(1, 1, 2)
+    assert take_in() == (3, [1, 1, 2])
+    assert take_in() == (0, [1, 1, 2])
+
+    # Rows written by a run that stopped before its record are not part of the table.
+    (spark.createDataFrame([(9,)], schema).write.parquet(f"{location}/data/{warehouse.BATCH_COL}=files-stopped"))
+    arrive(3)
+    assert take_in() == (1, [1, 1, 2, 3])
+    assert take_in(replace=True) == (4, [1, 1, 2, 3])
+
+
+def test_a_view_gives_way_to_a_table_and_back(spark, scratch):
+    schema = T.StructType([T.StructField("n", T.LongType())])
+    path = _folder(scratch, "plain")
+    spark.createDataFrame([(5,)], schema).write.parquet(path)
+    for _ in range(2):
+        warehouse.register_committed(spark, "changing", _folder(scratch, "changing"), schema)
+        assert spark.table("warehouse.changing").count() == 0
+        warehouse.register_external_table(spark, "changing", path)
+        assert spark.table("warehouse.changing").count() == 1
+
+
+# Made-up names with every character that delimited text has a use for.
+ODD_NAMES = ["Ann\nLee", "Tea\r\nset", "\r", "\n", "a\rb", 'say "no"', '"', "back\\", "\\n", "\\\"", "a,b", " c ", ",", "#x",
+             "-", "x\n\",\\\rx", None]
+
+
+def test_text_with_line_breaks_comes_back_unchanged(spark, scratch):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    rows = spark.createDataFrame([(name, i) for i, name in enumerate(ODD_NAMES)], schema)
+    path = _folder(scratch, "line-breaks")
+    delimited.write_delimited(rows, path, header=True, options=delimited.UNCHANGED_TEXT)
+    back = delimited.read_delimited(spark, path, schema, options=delimited.UNCHANGED_TEXT)
+    assert {r.n: r.name for r in back.collect()} == dict(enumerate(ODD_NAMES))
+    warehouse.register_external_table(spark, "odd_names", path, "csv", "text_test", schema,
+                                      {**delimited.UNCHANGED_TEXT, "header": "true"})
+    assert {r.n: r.name for r in spark.table("text_test.odd_names").collect()} == dict(enumerate(ODD_NAMES))
+
+
+def test_a_final_line_break_makes_a_field_text(spark):
+    table = spark.createDataFrame([("12\n", "2020-01-01\n", "7")], "a string, b string, c string")
+    assert [r.kind for r in delimited.profile_fields(table).orderBy("position").collect()] == ["text", "text", "integer"]
