@@ -105,8 +105,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             values = [row.tobytes() if filled else None
                       for row, filled in zip(signatures(hashes, bounds), np.diff(bounds))]
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(wholes, pa.int64()), pa.array(values, pa.binary())],
-                names=["doc_id", "node", "signature"])
+                [part.column("doc_id"), part.column("text_key"), pa.array(wholes, pa.int64()),
+                 pa.array(values, pa.binary())], names=["doc_id", "text_key", "node", "signature"])
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -220,11 +220,17 @@ def join_ngrams(docs: DataFrame) -> DataFrame:
     A pair at the threshold is missed with a probability of about 1 in
     10,000, and more similar ones far more rarely.
     """
+    return _classes(docs).select("doc_id", "class_id", "n_links")
+
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text_key, component, class_id, n_links)``; ``component`` numbers the classes."""
     ensure_checkpoint_dir(docs.sparkSession)
-    chosen = docs.select("doc_id", "text")
+    chosen = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     id_type = chosen.schema["doc_id"].dataType.simpleString()
-    signed = chosen.mapInArrow(_sign, f"doc_id {id_type}, node long, signature binary").checkpoint()
+    signed = chosen.mapInArrow(_sign, f"doc_id {id_type}, text_key long, node long, signature binary").checkpoint()
     texts = signed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
+                                       F.min(F.struct("doc_id", "text_key")).alias("sample"),
                                        F.first("signature").alias("signature"))
 
     width = 2 * BAND_VALUES
@@ -244,9 +250,12 @@ def join_ngrams(docs: DataFrame) -> DataFrame:
                 .distinct())
     sizes = clusters.groupBy("component").agg(F.count("*").alias("n"))
     compared = (clusters.join(sizes, "component")
-                .join(texts.select("node", "first_id", "copies"), "node"))
-    rows = (chosen.join(compared, F.col("doc_id").eqNullSafe(F.col("first_id")))
-            .select("component", "n", "node", "copies", "text"))
+                .join(texts.select("node", "copies", "sample"), "node"))
+    # The text of one row stands for each node.  Ids may be null or shared by
+    # different texts, so the text's own hash has to agree as well.
+    rows = (chosen.join(compared, F.col("doc_id").eqNullSafe(F.col("sample.doc_id"))
+                        & (F.col("text_key") == F.col("sample.text_key")))
+            .select("component", "n", "node", "copies", "text").dropDuplicates(["node"]))
     blocks = _in_blocks(rows, "component", CLUSTER_BLOCK).select("cell", "node", "part", "same", "copies", "text")
     links = (blocks.repartition("cell").sortWithinPartitions("cell")
              .mapInArrow(_exact_links, "u long, v long, links long").checkpoint())
@@ -257,17 +266,19 @@ def join_ngrams(docs: DataFrame) -> DataFrame:
                .withColumn("component", F.coalesce("component", "node")))
     firsts = classes.groupBy("component").agg(F.min("first_id").alias("class_id"))
     result = (classes.join(firsts, "component")
-              .select("node", "class_id",
+              .select("node", "component", "class_id",
                       (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")).checkpoint())
-    return signed.select("doc_id", "node").join(result, "node").select("doc_id", "class_id", "n_links")
+    return signed.select("doc_id", "text_key", "node").join(result, "node").drop("node")
 
 
 def keep_first_of_class(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate class, that with the smallest id.
 
-    Rows without an id stay unless an equal row does.
+    A row without an id stays only if no row of its class has one.
     """
-    first = (join_ngrams(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-             .select(F.col("doc_id").alias("first_id")).distinct())
-    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    first = (_classes(docs).groupBy("component")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("first"))
+             .select(F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key")))
+    return (docs.join(first, F.col("doc_id").eqNullSafe(F.col("first_id"))
+                      & (F.xxhash64("text") == F.col("first_key")), "left_semi")
             .dropDuplicates(["doc_id", "text"]))

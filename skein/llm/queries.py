@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skein.llm import (backoff, compression, decontamination, licenses, mixing, ngram_join, personal_data,
                        quality, sharding, token_store, whitening)
+from skein.session import ensure_checkpoint_dir
 from skein.sources.tables import table_path
 
 
@@ -32,13 +34,13 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot in a uniform shuffle into 16 shards of equal row counts."""
+    """Write the documents in 16 shards of equal row counts and read back where each one lies."""
+    path = f"{ensure_checkpoint_dir(spark)}/shards-{uuid.uuid4().hex}"
+    sharding.write_shards(_table(spark, data_dir, "documents"), path, 16)
     text = F.coalesce("text", F.lit(""))
-    sized = _table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shuffle_into_shards(sized, 16).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return spark.read.parquet(path).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SOURCE_BLOCKS = 128
-BLOCKS_PER_SHARD = 8
+# Rows that a block should hold, and the least and most blocks on either side.
+# The most keeps the matrix small enough for the Spark driver.
+BLOCK_ROWS = 200_000
+FEWEST_BLOCKS, MOST_BLOCKS = 128, 1024
 
 
 def even_sizes(total: int, parts: int) -> list[int]:
@@ -65,8 +67,7 @@ def communication_matrix(sources: list[int], targets: list[int], seed: int) -> l
 
 
 def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0,
-                        source_blocks: int = SOURCE_BLOCKS,
-                        blocks_per_shard: int = BLOCKS_PER_SHARD) -> DataFrame:
+                        source_blocks: int | None = None, blocks_per_shard: int | None = None) -> DataFrame:
     """``rows`` with ``shard`` (int, from 0) and ``slot`` (long, gapless from 0 per shard).
 
     Shard sizes are at most one apart.  The order depends on the seed and on
@@ -76,9 +77,12 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0,
     named ``shard`` or ``slot`` in the input are replaced.
 
     Only the matrix of ``source_blocks`` x ``shards * blocks_per_shard``
-    counts passes through the Spark driver.  Raise both block numbers when a
-    block should hold fewer rows.
+    counts passes through the Spark driver.  Both follow from the number of
+    rows unless they are given.
     """
+    if source_blocks is None or blocks_per_shard is None:
+        blocks = min(MOST_BLOCKS, max(FEWEST_BLOCKS, rows.count() // BLOCK_ROWS))
+        source_blocks, blocks_per_shard = source_blocks or blocks, blocks_per_shard or -(-blocks // shards)
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
     content = [F.col(f"`{c}`") for c in rows.columns]
     marked = rows.select(
@@ -107,3 +111,11 @@ def shuffle_into_shards(rows: DataFrame, shards: int = 16, seed: int = 0,
     return sent.select("row.*",
                        F.floor(F.col("target") / blocks_per_shard).cast("int").alias("shard"),
                        slot.cast("long").alias("slot"))
+
+
+def write_shards(rows: DataFrame, path: str, shards: int = 16, seed: int = 0) -> None:
+    """Write whole rows, shuffled uniformly, into one folder ``shard=<n>`` for each shard.
+
+    Each row keeps its ``slot``, its place in the shard.
+    """
+    shuffle_into_shards(rows, shards, seed).write.partitionBy("shard").parquet(path)

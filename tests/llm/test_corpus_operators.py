@@ -183,3 +183,28 @@ def test_long_conversations_continue_in_parts(spark):
     parts = preferences.format_preferences(frame, turns_per_part=8).orderBy("part").collect()
     whole = preferences.format_preferences(frame).first()
     assert len(parts) == 7 and "".join(p.prompt for p in parts) == whole.prompt and whole.chosen == ""
+
+
+def test_links_of_rows_that_share_an_id_or_have_none(spark):
+    rng = random.Random(12)
+    texts = [_text(60, rng) for _ in range(3)]
+    near = [t + " " + _text(2, rng) for t in texts]
+    rows = [(1, texts[0]), (2, near[0]), (1, texts[1]), (3, near[1]), (None, texts[2]), (None, near[2]),
+            (None, _text(50, rng)), (None, _text(50, rng))]
+    found = sorted(((r.doc_id, r.class_id, r.n_links) for r in ngram_join.join_ngrams(_docs(spark, rows)).collect()),
+                   key=repr)
+    assert found == sorted([(1, 1, 1), (2, 1, 1), (1, 1, 1), (3, 1, 1), (None, None, 1), (None, None, 1),
+                            (None, None, 0), (None, None, 0)], key=repr)
+    kept = [(r.doc_id, r.text) for r in ngram_join.keep_first_of_class(_docs(spark, rows)).collect()]
+    assert len(kept) == 5 and {t for i, t in kept if i == 1} == {texts[0], texts[1]}
+    assert sum(t in (texts[2], near[2]) for _, t in kept) == 1
+
+
+def test_written_shards_hold_whole_rows(spark, scratch):
+    rows = [(i % 40 or None, _text(i % 7) if i % 5 else None) for i in range(100)] + [(1, "same")] * 30
+    path = f"{scratch}/written-shards"
+    sharding.write_shards(_docs(spark, rows), path, 4)
+    back = spark.read.parquet(path).collect()
+    assert sorted(((r.doc_id, r.text) for r in back), key=repr) == sorted(rows, key=repr)
+    assert sorted((r.shard, r.slot) for r in back) == sorted(
+        (s, i) for s, n in enumerate(sharding.even_sizes(130, 4)) for i in range(n))
