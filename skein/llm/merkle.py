@@ -152,7 +152,7 @@ def audit(spark: SparkSession, path: str, claimed: str = "digest") -> DataFrame:
     sources, top = (spark.read.schema(NODES).parquet(f"{path}/{part}/pass=*") for part in ("sources", "top"))
     nodes = (sources.unionByName(top).filter("parent IS NOT NULL")
              .select("node", "parent", "before", "after", "leaves"))
-    root = top.filter("parent IS NULL AND size = 1").select(F.lower(F.hex("digest"))).first()
+    root = top.filter("parent IS NULL AND size = 1").select("node", F.lower(F.hex("digest")).alias("digest")).first()
     busy = F.col("leaves") * BUSY_NODES > leaves.count()
     start = leaves.select("place", F.lit(0).alias("height"), F.lit(b"").alias("siblings"),
                           F.unhex(claimed).alias("folded"), F.col("place").alias("node"))
@@ -168,9 +168,12 @@ def audit(spark: SparkSession, path: str, claimed: str = "digest") -> DataFrame:
                       start=arrived.withColumn("siblings", F.lit(b"")), nodes=high)
     met = F.transform(F.array_sort(F.collect_list(F.struct("height", "siblings"))),
                       lambda step: F.lower(F.hex(step["siblings"])))
-    climbed = low.unionByName(upper).groupBy("place").agg(
-        F.sha2(F.array_join(met, ""), 256).alias("proof_sha256"),
-        F.lower(F.hex(F.max_by("folded", "height"))).alias("folded_root"))
-    top_digest = F.lit(root[0] if root else None).cast("string")
+    # Only siblings, and what arrives at the root, have to travel once more.
+    at_root = F.col("node") == F.lit(root.node if root else None).cast("long")
+    climbed = (low.unionByName(upper).filter(at_root | (F.octet_length("siblings") > 0))
+               .select("place", "height", "siblings", F.when(at_root, F.col("folded")).alias("folded"))
+               .groupBy("place").agg(F.sha2(F.array_join(met, ""), 256).alias("proof_sha256"),
+                                     F.lower(F.hex(F.max("folded"))).alias("folded_root")))
+    top_digest = F.lit(root.digest if root else None).cast("string")
     return (leaves.join(climbed, "place").withColumn("root", top_digest)
             .withColumn("verified", F.coalesce(F.col("folded_root") == top_digest, F.lit(False))))
