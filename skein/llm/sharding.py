@@ -118,4 +118,5 @@ def write_shards(rows: DataFrame, path: str, shards: int = 16, seed: int = 0) ->
 
     Each row keeps its ``slot``, its place in the shard.
     """
-    shuffle_into_shards(rows, shards, seed).write.partitionBy("shard").parquet(path)
+    (shuffle_into_shards(rows, shards, seed).write.option("compression", "zstd").partitionBy("shard")
+     .parquet(path))
