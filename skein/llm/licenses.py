@@ -7,9 +7,11 @@ notices; only around those does bounded-error matching run.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -84,18 +86,22 @@ class NoticeFinder:
                 if match:
                     found.add((sum(match.fuzzy_counts), match.start(), match.end(), label))
                     searched[number] = match.end()
-        kept = []
+        # Those kept so far lie apart, in order, so only two of them can touch the next one.
+        starts, kept = [], []
         for edits, start, end, label in sorted(found, key=lambda f: (f[0], f[1] - f[2], f)):
-            if all(end <= other[1] or start >= other[2] for other in kept):
-                kept.append((edits, start, end, label))
-        return sorted(kept, key=lambda f: f[1])
+            place = bisect(starts, start)
+            if (not place or kept[place - 1][2] <= start) and (place == len(kept) or end <= starts[place]):
+                starts.insert(place, start)
+                kept.insert(place, (edits, start, end, label))
+        return kept
 
 
 def scan_text(text: str, finder: NoticeFinder) -> dict:
     """The columns of ``FOUND`` for one text."""
     words = text.encode("utf-8", "surrogatepass").translate(PLAIN).split()
     plain = f" {b' '.join(words).decode('latin-1')} "
-    word_at = lambda place: plain.count(" ", 0, place + 1) - 1
+    blanks = np.flatnonzero(np.frombuffer(plain.encode("latin-1"), np.uint8) == 32)
+    word_at = lambda place: int(np.searchsorted(blanks, place, side="right")) - 1
     places, base = [], set()
     for phrase, label in PHRASES.items():
         place = plain.find(f" {phrase} ")
