@@ -49,8 +49,9 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compression_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text measures of each document and whether it compresses like ordinary prose."""
-    return compression.compression_bands(_table(spark, data_dir, "documents"))
+    """Text measures of each document and whether it compresses like the good ones of its length."""
+    docs = _table(spark, data_dir, "documents")
+    return compression.compression_bands(docs, compression.fit_bands(docs, _table(spark, data_dir, "labels")))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
