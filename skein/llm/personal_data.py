@@ -6,12 +6,14 @@ neighbouring words are linked, and so is each word with its next occurrence
 however far away.  Loopy message passing then spreads evidence along the
 links, so damaged or partial entries are found where their surroundings or
 their repetitions give them away.  What it learns, it learns from the patterns'
-own finds in the corpus.
+own finds in the corpus, and from values that stand beside the name of a
+credential: these teach it a fifth kind, ``secret``, that no pattern reports.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import ChainMap, Counter
 from collections.abc import Iterator
 
@@ -26,7 +28,7 @@ from skein.operators.relational import lookup_join
 from skein.session import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
-LABELS = ("", *KINDS)
+LABELS = ("", *KINDS, "secret")
 MOST_SHAPES = 20_000
 LEAST_PROBABILITY = 0.9
 ROUNDS = 10
@@ -41,6 +43,16 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CLUE = re.compile(r"[0-9@]\S*")
 DIGITS = re.compile(r"[0-9]+")
 LETTERS = re.compile(r"[^\W\d_]+")
+# A credential's name and what parts it from the value.
+NAMED = re.compile(r"(?i)(?:token|secret|password|passwd|credentials?|(?:api|access|private)[_-]?key)"
+                   r"[\"']?[ \t]?[=:][ \t]?[\"']?")
+NAME_CHARS = 24
+LEAST_SECRET = 8
+# A word with so many runs of letters and digits is a code, whatever their lengths.
+CODE_RUNS = 6
+# Linked words whose messages are computed at once.
+LINK_BLOCK = 50_000
+EDGES = "\"'.,;:!?#$%&*|"
 
 Span = tuple[str, int, int]
 
@@ -88,20 +100,42 @@ def clue_words(text: str) -> list[tuple[int, int]]:
     return found
 
 
-def shape(word: str) -> str:
-    """The form of a word: runs of letters as ``a``, runs of digits by their length."""
-    if len(word) > 80:
+def value_bounds(text: str, start: int, end: int) -> tuple[int, int, bool]:
+    """Bounds of a word without the marks around it, and whether a credential's name stands before it."""
+    named = NAMED.search(text, max(0, start - NAME_CHARS), min(end, start + NAME_CHARS))
+    named = named if named and start <= named.end() < end else None
+    first = named.end() if named else start
+    while first < end and text[first] in EDGES:
+        first += 1
+    while end > first and text[end - 1] in EDGES:
+        end -= 1
+    return first, end, named is not None
+
+
+def shape(text: str, start: int, end: int) -> str:
+    """The form of a word: runs of letters as ``a``, runs of digits by their length.
+
+    Codes, in which letters and digits take many turns, all have one form.
+    """
+    start, end, named = value_bounds(text, start, end)
+    if end - start > 80:
         return "long"
-    return LETTERS.sub("a", DIGITS.sub(lambda m: f"<{min(len(m[0]), 20)}>", word.strip(".,;:!?#$%&*|")))
+    word = text[start:end]
+    form = LETTERS.sub("a", DIGITS.sub(lambda m: f"<{min(len(m[0]), 20)}>", word))
+    if word.isalnum() and form.count("<") + form.count("a") >= CODE_RUNS:
+        form = "code"
+    return f"named {form}" if named and len(word) >= LEAST_SECRET else form
 
 
 def labelled_words(text: str) -> tuple[list[Span], list[tuple[int, int]], list[int]]:
     """Pattern spans, clue words, and the number of the label that the patterns give each word."""
     spans, words = pattern_spans(text), clue_words(text)
-    labels = [0] * len(words)
-    starts = [w[0] for w in words]
+    starts, labels = [w[0] for w in words], []
+    for start, end in words:
+        first, last, named = value_bounds(text, start, end)
+        labels.append(LABELS.index("secret") if named and last - first >= LEAST_SECRET else 0)
     for kind, start, end in spans:
-        i = int(np.searchsorted(starts, start, side="right")) - 1
+        i = bisect_right(starts, start) - 1
         while i < len(words) and words[i][0] < end:
             if i >= 0 and words[i][1] > start:
                 labels[i] = LABELS.index(kind)
@@ -129,7 +163,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batch):
             for text in part.column("text").to_pylist():
                 _, words, labels = labelled_words(text)
-                counts.update((f"shape {shape(text[a:b])}", 0, label) for (a, b), label in zip(words, labels))
+                counts.update((f"shape {shape(text, a, b)}", 0, label) for (a, b), label in zip(words, labels))
                 counts.update((f"link {kind}", labels[i], labels[j]) for i, j, kind in _links(text, words))
         if len(counts) > 100_000:
             yield _counted(counts)
@@ -183,13 +217,17 @@ class Field:
         if links:
             a, b, kind = np.array(links).T
             source, target = np.concatenate([a, b]), np.concatenate([b, a])
-            weight = np.concatenate([self.pairs[kind], self.pairs[kind].transpose(0, 2, 1)])
+            table = np.concatenate([self.pairs, self.pairs.transpose(0, 2, 1)])
+            used = np.concatenate([kind, kind + len(self.pairs)])
             back = np.roll(np.arange(len(source)), len(a))
             messages = np.zeros((len(source), own.shape[1]))
             for _ in range(ROUNDS):
                 gathered = own.copy()
                 np.add.at(gathered, target, messages)
-                sent = np.logaddexp.reduce((gathered[source] - messages[back])[:, :, None] + weight, axis=1)
+                sent = np.concatenate([
+                    np.logaddexp.reduce((gathered[source[part]] - messages[back[part]])[:, :, None] + table[used[part]],
+                                        axis=1)
+                    for part in (slice(at, at + LINK_BLOCK) for at in range(0, len(source), LINK_BLOCK))])
                 messages = (messages + sent - sent.max(1, keepdims=True)) / 2
             np.add.at(own, target, messages)
         own = np.exp(own - own.max(1, keepdims=True))
@@ -201,14 +239,18 @@ def field_spans(text: str, field: Field, spans: list[Span], words: list[tuple[in
     """Entries that only the random field finds; neighbouring words of one kind are one entry."""
     if not words:
         return []
-    beliefs = field.beliefs([shape(text[a:b]) for a, b in words], _links(text, words), rare)
+    beliefs = field.beliefs([shape(text, a, b) for a, b in words], _links(text, words), rare)
     taken = sorted((a, b) for _, a, b in spans)
+    starts = [a for a, _ in taken]
     ends = np.maximum.accumulate([b for _, b in taken]) if taken else []
     found: list[Span] = []
     for (start, end), label, sure in zip(words, beliefs.argmax(1), beliefs.max(1)):
-        before = int(np.searchsorted([a for a, _ in taken], end)) if label else 0
+        before = bisect_left(starts, end) if label else 0
         if not label or sure < LEAST_PROBABILITY or before and ends[before - 1] > start:
             continue
+        start, end, _ = value_bounds(text, start, end)
+        if start == end:
+            continue
         if found and found[-1][0] == LABELS[label] and start - found[-1][2] <= 1:
             start = found.pop()[1]
         found.append((LABELS[label], start, end))
@@ -234,7 +276,7 @@ def _with_rare_shapes(docs: DataFrame, shapes: DataFrame, field: Field) -> DataF
             for part in text_slices(batch):
                 pairs = [(key, f"shape {name}")
                          for key, text in zip(part.column("text_hash").to_pylist(), part.column("text").to_pylist())
-                         for name in {shape(text[a:b]) for a, b in clue_words(text)} - known]
+                         for name in {shape(text, a, b) for a, b in clue_words(text)} - known]
                 yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in pairs], pa.int64()),
                                                   pa.array([p[1] for p in pairs], pa.string())],
                                                  names=["text_hash", "what"])
@@ -252,7 +294,7 @@ def find_personal_data(docs: DataFrame, most_shapes: int = MOST_SHAPES) -> DataF
     Returns ``(doc_id, n_email, n_ip, n_card, n_phone, found)``: how many
     entries the patterns find, and all entries as ``(kind, start, end,
     by_pattern)`` by kind and start, in characters, the end exclusive.  Entries
-    that the random field adds never touch those of the patterns.  A null text
+    that the random field adds, secrets among them, never touch those of the patterns.  A null text
     counts as empty, repeated rows and null ids pass through, an empty table
     gives no rows, further columns are ignored.
 
@@ -288,9 +330,9 @@ def find_personal_data(docs: DataFrame, most_shapes: int = MOST_SHAPES) -> DataF
                             for c in counted or ()}
                     spans, words = pattern_spans(text), clue_words(text)
                     added = field_spans(text, field, spans, words, rare)
-                    every = sorted([(KINDS.index(s[0]), *s[1:], True) for s in spans]
-                                   + [(KINDS.index(s[0]), *s[1:], False) for s in added])
-                    rows.append({"found": [{"kind": KINDS[k], "start": a, "end": b, "by_pattern": p}
+                    every = sorted([(LABELS.index(s[0]), *s[1:], True) for s in spans]
+                                   + [(LABELS.index(s[0]), *s[1:], False) for s in added])
+                    rows.append({"found": [{"kind": LABELS[k], "start": a, "end": b, "by_pattern": p}
                                            for k, a, b, p in every],
                                  **{f"n_{kind}": sum(s[0] == kind for s in spans) for kind in KINDS}})
                 found = pa.RecordBatch.from_pylist(rows, schema=kinds)
