@@ -72,8 +72,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source", sect
     ``labels(doc_id, quality)`` holds 1 for good and 0 for bad documents; at
     most ``training_rows`` of them, chosen by a hash of the id, train the
     document classifier.  Site and section shares count all documents.
-    Returns ``(doc_id, site, section, evidence, prior, probability, kept)``:
-    the classifier's log odds, the section's share of good documents, both
+    Returns ``(doc_id, text_hash, site, section, evidence, prior, probability,
+    kept)``: ``text_hash`` tells rows with equal ids apart; then come the
+    classifier's log odds, the section's share of good documents, both
     combined, and whether that reaches ``least``.  Null sites and sections
     are groups of their own, null texts are empty, repeated rows count each
     time, null ids pass through, an empty table gives no rows.  Without
@@ -81,16 +82,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source", sect
     evidence 0, kept.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    chosen = docs.select("doc_id", F.col(site).alias("site"), F.col(section).alias("section"), "text")
+    chosen = docs.select("doc_id", F.col(site).alias("site"), F.col(section).alias("section"),
+                         F.xxhash64("text").alias("text_hash"), "text")
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 rows = pa.array(list(form(part.column("text"))), pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([*part.columns[:3], rows],
-                                                 names=["doc_id", "site", "section", "form"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:4], rows],
+                                                 names=["doc_id", "site", "section", "text_hash", "form"])
 
-    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in chosen.schema.fields[:3]]
+    kinds = [f"{f.name} {f.dataType.simpleString()}" for f in chosen.schema.fields[:4]]
     seen = chosen.mapInArrow(look, ", ".join([*kinds, "form array<double>"])).checkpoint()
 
     known = (labels.select(F.col("doc_id").alias("known_id"), "quality").filter("quality in (0, 1)").distinct()
@@ -124,12 +126,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, site: str = "source", sect
     return (judged.join(sections, F.col("site").eqNullSafe(F.col("own_site"))
                         & F.col("section").eqNullSafe(F.col("own_section")))
             .withColumn("probability", 1 / (1 + F.exp(-combined)))
-            .select("doc_id", "site", "section", "evidence", "prior", "probability",
+            .select("doc_id", "text_hash", "site", "section", "evidence", "prior", "probability",
                     (F.col("probability") >= least).alias("kept")))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows that score as bad text; rows that share an id share the verdict."""
+    """``docs`` without the rows that score as bad text; rows that share id and text share the verdict."""
     bad = (score_quality(docs, labels, **options).filter(~F.col("kept"))
-           .select(F.col("doc_id").alias("bad_id")).distinct())
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")), "left_anti")
+           .select(F.col("doc_id").alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct())
+    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id"))
+                     & (F.xxhash64(docs["text"]) == F.col("bad_hash")), "left_anti")

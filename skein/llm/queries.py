@@ -69,7 +69,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document from its form, its source and its language section."""
-    return quality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return (quality.score_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+            .drop("text_hash"))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +83,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     by_pattern = F.filter("found", lambda s: s["by_pattern"])
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
                         F.sha2(listed(by_pattern), 256).alias("base_sha256"),
-                        listed(F.col("found")).alias("spans"))
+                        listed(F.col("found")).alias("spans"), F.size("found").cast("long").alias("n_spans"))
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
