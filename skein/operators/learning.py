@@ -33,10 +33,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skein.operators.blocks import matrix_blocks
 from skein.operators.relational import among_first
 
 
@@ -234,30 +234,10 @@ ROWS_PER_BLOCK = 250_000
 
 
 def _design_blocks(df: DataFrame, features: Sequence[str], label: str):
-    """Cache the design rows as NumPy blocks, one per partition.
-
-    Returns ``(blocks, n_rows)``.  The partition count follows the row count,
-    so a pass over a small table is one task and a large table spreads over
-    as many tasks as it needs.
-    """
-    design = df.select(*[F.col(c).cast("double") for c in features],
-                       F.col(label).cast("double"))
-    n_rows = design.count()
-    wanted = max(1, math.ceil(n_rows / ROWS_PER_BLOCK))
-    current = design.rdd.getNumPartitions()
-    if wanted < current:
-        design = design.coalesce(wanted)
-    elif wanted > current:
-        design = design.repartition(wanted)
-
-    def to_block(rows):
-        data = np.array([tuple(r) for r in rows], dtype=float)
-        if len(data):
-            a = np.hstack([np.ones((len(data), 1)), data[:, :-1]])
-            yield a, data[:, -1]
-
-    blocks = design.rdd.mapPartitions(to_block).persist(StorageLevel.MEMORY_AND_DISK)
-    return blocks, n_rows
+    """Cache the design rows, an intercept first, as matrices, the label last."""
+    values = F.array(F.lit(1.0), *[F.col(c).cast("double") for c in [*features, label]])
+    blocks, _ = matrix_blocks(df, values, len(features) + 2, ROWS_PER_BLOCK)
+    return blocks
 
 
 def _moment_pass(blocks, theta: np.ndarray) -> _TaylorModel:
@@ -269,7 +249,7 @@ def _moment_pass(blocks, theta: np.ndarray) -> _TaylorModel:
     """
     centre = np.array(theta, dtype=float)
     order = model_order(len(centre))
-    total = (blocks.map(lambda block: _moments_of_block(block[0], block[1], centre, order))
+    total = (blocks.map(lambda block: _moments_of_block(block[:, :-1], block[:, -1], centre, order))
                    .treeReduce(np.add, depth=2))
     return _TaylorModel(np.asarray(total, dtype=float), len(centre), centre)
 
@@ -285,7 +265,7 @@ def fit_logistic(df: DataFrame, features: Sequence[str], label: str, alpha: floa
     """
     features = list(features)
     p = len(features) + 1
-    data, _ = _design_blocks(df, features, label)
+    data = _design_blocks(df, features, label)
     try:
         theta = np.zeros(p)
         model = _moment_pass(data, theta)

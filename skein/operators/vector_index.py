@@ -16,8 +16,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators.vectors import (DIM, SIMILARITY_CELLS, _search, _search_all, _with_meta, assign_clusters, lloyd,
-                                     query_chunks, usable)
+from skein.operators.vector_blocks import nearest_rows
+from skein.operators.vectors import (DIM, SIMILARITY_CELLS, _search, assign_clusters, lloyd, query_chunks, usable,
+                                     with_query_ids)
 
 # Most lists of an index; below that there are about sqrt(rows) of them.
 MAX_LISTS = 4096
@@ -80,11 +81,11 @@ def read_rows(spark: SparkSession, path: str, lists: Iterable[int] | None = None
 def _probes_needed(stored: DataFrame, asked: DataFrame, centres: np.ndarray, target_recall: float, dim: int,
                    top_n: int = 10) -> int:
     """Smallest number of nearest lists that hold ``target_recall`` of the true neighbours."""
-    hits = _search_all(stored, asked, top_n, label_col="list", dim=dim).select("query_id", "label").collect()
+    hits = nearest_rows(stored.withColumnRenamed("list", "label"), asked, top_n).select("query_id", "label").collect()
     place = {}
-    for targets, meta in query_chunks(asked, dim=dim):
+    for targets, ids in query_chunks(asked, dim=dim):
         order = np.argsort(-(targets.vectors @ centres.T), axis=1, kind="stable")
-        place |= {row["query_id"]: np.argsort(order[i]) for i, row in enumerate(meta)}
+        place |= {query: np.argsort(order[i]) for i, query in enumerate(ids)}
     needed = np.sort([place[hit.query_id][hit.label] + 1 for hit in hits])
     return int(needed[math.ceil(target_recall * len(needed)) - 1]) if len(needed) else len(centres)
 
@@ -111,10 +112,10 @@ def search_index(spark: SparkSession, path: str, queries: DataFrame, top_n: int
     table = sorted(spark.read.parquet(f"{path}/centres").collect(), key=lambda row: row.list)
     centres, sizes = np.array([row.centre for row in table]), np.array([row.rows for row in table])
     found = None
-    for targets, meta in query_chunks(queries, dim=dim) if sizes.sum() else ():
+    for targets, ids in query_chunks(queries, dim=dim) if sizes.sum() else ():
         near = _nearest_lists(targets.vectors, centres, sizes, table[0].probes, top_n)
-        hits = _with_meta(_search(read_rows(spark, path, near[near >= 0]), targets, top_n, label_col="list", probes=near,
-                                  dim=dim), meta, "query_id", ())
+        hits = with_query_ids(_search(read_rows(spark, path, near[near >= 0]), targets, top_n, label_col="list",
+                                      probes=near, dim=dim), ids)
         found = hits if found is None else found.unionByName(hits)
     if found is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, similarity double")
