@@ -57,7 +57,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20, share
     text (it can be negative), and ``matched`` of ``length`` words in a row
     agree there, at least ``share`` of them.  ``length`` is ``window``, or
     the whole item if that is shorter.  Items with fewer than ``LEAST_WORDS``
-    words are not looked for.  No passage is missed at a ``share`` of 0.8 or
+    words are found only where all of them stand in a row; ``place`` is then
+    the first such place.  No passage is missed at a ``share`` of 0.8 or
     more; a lower one can need other ``masks``.  Null and empty texts
     hold no passage; rows with equal ids are told apart by ``text_hash``, the
     xxhash64 of the text; repeated rows give one result row.
@@ -67,8 +68,8 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20, share
     """
     ensure_checkpoint_dir(docs.sparkSession)
     span = min(map(len, masks))
-    items = (benchmark.select("item_id", hashed_words(F.col("text")).alias("item_words")).distinct()
-             .filter(F.size("item_words") >= LEAST_WORDS))
+    listed = benchmark.select("item_id", hashed_words(F.col("text")).alias("item_words")).distinct()
+    items = listed.filter(F.size("item_words") >= LEAST_WORDS)
     places = lambda words: F.size(words) - (span - 1)
     item_seeds = (items.select("item_id", "item_words", F.posexplode(seeds(F.col("item_words"), masks)))
                   .select("item_id", F.col("col").alias("seed"),
@@ -92,16 +93,40 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, window: int = 20, share
                             F.get("words", i + F.col("place")) == w, F.lit(False)).cast("int")).alias("same")))
     runs = F.transform(F.sequence(F.lit(1), F.size("same") - F.col("length") + 1),
                        lambda i: F.aggregate(F.slice("same", i, F.col("length")), F.lit(0), lambda a, b: a + b))
-    return (lined_up.withColumn("matched", F.array_max(runs))
-            .filter(F.col("matched") >= share * F.col("length"))
+    found = (lined_up.withColumn("matched", F.array_max(runs))
+             .filter(F.col("matched") >= share * F.col("length"))
+             .groupBy("doc_id", "text_hash", "item_id")
+             .agg(F.max_by(F.struct("place", "length", "matched"), F.struct("matched", "place")).alias("best"))
+             .select("doc_id", "text_hash", "item_id", "best.*"))
+    short = listed.filter(F.size("item_words").between(1, LEAST_WORDS - 1))
+    lengths = sorted(row[0] for row in short.select(F.size("item_words")).distinct().collect())
+    return found.unionByName(find_runs(texts, short, lengths)) if lengths else found
+
+
+def find_runs(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Items of ``items(item_id, item_words)``, as long as ``lengths`` say, whose words stand in a row in a text."""
+    def runs(n: int) -> Column:
+        places = F.when(F.size("words") >= n, F.sequence(F.lit(0), F.size("words") - n))
+        return F.coalesce(F.transform(places, lambda i: F.struct(F.slice("words", i + 1, n).alias("run"),
+                                                                 i.alias("place"))), F.array())
+
+    standing = (texts.select("doc_id", "text_hash", hashed_words(F.col("text")).alias("words"))
+                .select("doc_id", "text_hash", F.explode(F.concat(*map(runs, lengths))).alias("at"))
+                .select("doc_id", "text_hash", "at.*"))
+    return (standing.join(broadcast_up_to(items, BROADCAST_SEEDS), F.col("run") == F.col("item_words"))
             .groupBy("doc_id", "text_hash", "item_id")
-            .agg(F.max_by(F.struct("place", "length", "matched"), F.struct("matched", "place")).alias("best"))
-            .select("doc_id", "text_hash", "item_id", "best.*"))
+            .agg(F.min("place").alias("place"), F.first(F.size("run")).alias("length"))
+            .select("*", F.col("length").alias("matched")))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """``docs`` without the rows whose text holds a benchmark passage."""
-    found = (find_overlaps(docs, benchmark, **options)
+    """``docs`` without the rows whose text holds a benchmark passage.
+
+    Items with fewer than ``LEAST_WORDS`` words, such as a bare "yes", also
+    stand in texts that never saw the benchmark and remove nothing.
+    """
+    passages = benchmark.filter(F.size(hashed_words(F.col("text"))) >= LEAST_WORDS)
+    found = (find_overlaps(docs, passages, **options)
              .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")).distinct())
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id"))
                      & (F.xxhash64("text") == F.col("found_hash")), "left_anti")

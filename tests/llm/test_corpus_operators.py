@@ -118,6 +118,17 @@ def test_no_placement_of_replaced_words_hides_a_passage(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(i, i // 10_000) for i, _ in rows}
 
 
+def test_short_items_are_found_as_runs_and_remove_nothing(spark):
+    rows = [(1, "Say: yes, it IS so."), (2, "is it so? yes"), (3, "yes it is yes it is"), (4, None), (None, "yes")]
+    benchmark = spark.createDataFrame([(1, "Yes!"), (2, "it is"), (3, "one two three"), (4, ""), (None, "it is so")],
+                                      "item_id long, text string")
+    found = decontamination.find_overlaps(_docs(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.place, r.length, r.matched) for r in found} == {
+        (1, 1, 1, 1, 1), (1, 2, 2, 2, 2), (1, None, 2, 3, 3), (2, 1, 3, 1, 1), (3, 1, 0, 1, 1), (3, 2, 1, 2, 2),
+        (None, 1, 0, 1, 1)}
+    assert decontamination.remove_contaminated(_docs(spark, rows), benchmark).count() == len(rows)
+
+
 # -- n-gram join ------------------------------------------------------------
 
 def _shingles(text):
