@@ -2,7 +2,8 @@
 
 ``run(spark, data_dir)`` applies the stages to the documents table.  Each
 stage's result is written to the session's shared checkpoint folder and read
-again, so a lost executor never sends the work back beyond one stage.
+again, so a lost executor never sends the work back beyond one stage.  Only the
+last result stays there.
 """
 
 from __future__ import annotations
@@ -55,7 +56,14 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{ensure_checkpoint_dir(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        stage(spark, docs, data_dir).write.parquet(f"{folder}/{number}")
+        docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            _remove(spark, f"{folder}/{number - 1}")
     return docs
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Remove a stage's result, written in this run, that no later stage reads."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
