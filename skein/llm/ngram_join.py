@@ -63,7 +63,7 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[int | None]]
                         0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
     joined = np.zeros(len(hashes), np.uint64)
     for i, factor in enumerate(factors):
-        joined[:len(hashes) - i] += hashes[i:] * factor
+        joined[:max(len(hashes) - i, 0)] += hashes[i:] * factor
     joined ^= joined >> np.uint64(29)
     joined *= np.uint64(0xBF58476D1CE4E5B9)
     joined ^= joined >> np.uint64(32)

@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from skein.llm import decontamination, mixing, ngram_join, preferences, sharding
@@ -164,6 +165,12 @@ def test_join_of_odd_rows(spark):
     assert ngram_join.join_ngrams(_docs(spark, []).limit(0)).count() == 0
 
 
+def test_batches_of_a_few_words():
+    for text, number in [("", 0), ("a", 1), ("a b", 1), ("a b c", 1), ("a b c d", 1), ("a b c d e f", 2)]:
+        hashes, bounds, _ = ngram_join.shingles(pa.array([text]))
+        assert len(hashes) == number and list(bounds) == [0, number]
+
+
 def test_pruning_bounds():
     assert ngram_join.least_agreements(32) < 0.8 * 32 < 32
     assert ngram_join.least_agreements(128) / 128 > ngram_join.least_agreements(32) / 32
