@@ -171,6 +171,13 @@ def test_batches_of_a_few_words():
         assert len(hashes) == number and list(bounds) == [0, number]
 
 
+def test_join_of_short_texts_in_batches_of_their_own(spark):
+    rows = [(1, "a b"), (2, "a b c"), (3, "a  b"), (4, "a b c d")]
+    alone = spark.createDataFrame(spark.sparkContext.parallelize(rows, 4), "doc_id long, text string")
+    assert {tuple(r) for r in ngram_join.join_ngrams(alone).collect()} == {(1, 1, 1), (2, 2, 0), (3, 1, 1), (4, 4, 0)}
+    assert {r.doc_id for r in ngram_join.keep_first_of_class(alone).collect()} == {1, 2, 4}
+
+
 def test_pruning_bounds():
     assert ngram_join.least_agreements(32) < 0.8 * 32 < 32
     assert ngram_join.least_agreements(128) / 128 > ngram_join.least_agreements(32) / 32
