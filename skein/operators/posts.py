@@ -14,6 +14,8 @@ MODES = ("task", "sql", "rdd")
 
 # Characters by which a term is looked up in the texts.
 SEED_CHARS = 5
+# Up to so many terms are sent to all tasks; more are joined by shuffling.
+BROADCAST_TERMS = 1_000_000
 
 
 def mention_predicate(lexicon: Sequence[str], locations: Sequence[str], lang: str = "ru",
@@ -88,29 +90,36 @@ def head_sample(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
 
 
 def mentioned_terms(texts: DataFrame, terms: DataFrame, text_col: str = "tweet_text",
-                    seed: int = SEED_CHARS) -> DataFrame:
+                    seed: int = SEED_CHARS, broadcast_terms: int = BROADCAST_TERMS) -> DataFrame:
     """``texts`` without the text column, once for each ``term`` that a text contains.
 
     Texts are lower-cased, terms taken as they are; a null text contains
-    nothing.  Both sides stay distributed: each term is looked for by one run
-    of ``seed`` of its characters, or by all of a shorter term, and only texts
-    that hold this run are searched for the whole term.  Of a term's runs the
-    one that the fewest terms share is taken, so common beginnings cause few
-    vain searches.
+    nothing.  Each term is looked for by one run of ``seed`` of its
+    characters, or by all of a shorter term, and only texts that hold this run
+    are searched for the whole term.  Of a term's runs the one that the fewest
+    terms share is taken, so common beginnings cause few vain searches.
+
+    A text has about as many runs as characters, far more than its size on
+    disk suggests, so the joins name the side to broadcast: at most
+    ``broadcast_terms`` terms, never the texts.
     """
     runs = terms.select("term", F.explode(F.when(F.length("term") <= seed, F.array("term"))
                                           .otherwise(_runs(F.col("term"), seed))).alias("seed"))
     shared = runs.groupBy("seed").agg(F.count(F.lit(1)).alias("n"))
     seeds = runs.join(shared, "seed").groupBy("term").agg(F.min(F.struct("n", "seed"))["seed"].alias("seed"))
 
+    counts = dict(seeds.groupBy(F.length("seed")).count().collect())
     text = F.lower(text_col)
-    keyed = texts.filter(F.col(text_col).isNotNull()).withColumn("_text", text).withColumn("_key", F.xxhash64(text))
-    lengths = [row[0] for row in seeds.select(F.length("seed")).distinct().collect()]
-    held = F.array_distinct(F.concat(F.array().cast("array<string>"), *[_runs(F.col("_text"), n) for n in lengths]))
-    possible = (keyed.select("_key", F.explode(held).alias("seed")).join(seeds, "seed")
-                .select("_key", "term").distinct())
-    return (keyed.join(possible, "_key").filter(F.contains("_text", "term"))
-            .drop(text_col, "_text", "_key"))
+    keyed = texts.filter(F.col(text_col).isNotNull()).withColumn("_text", text).drop(text_col)
+    held = F.array_distinct(F.concat(F.array().cast("array<string>"), *[_runs(F.col("_text"), n) for n in counts]))
+    if sum(counts.values()) <= broadcast_terms:
+        found = keyed.withColumn("seed", F.explode(held)).join(F.broadcast(seeds), "seed")
+    else:
+        keyed = keyed.withColumn("_key", F.xxhash64("_text"))
+        possible = (keyed.select("_key", F.explode(held).alias("seed")).join(seeds.hint("merge"), "seed")
+                    .select("_key", "term").distinct())
+        found = keyed.join(possible.hint("merge"), "_key")
+    return found.filter(F.contains("_text", "term")).drop("_text", "_key", "seed")
 
 
 def _runs(text: Column, length: int) -> Column:

@@ -97,6 +97,20 @@ def test_terms_found_by_any_seed(spark):
                                   "term string")
     want = {(1, "anna"), (1, "anna.bell"), (1, "ann"), (4, "a+b"), (4, "[x]")}
     for seed in (1, 2, 5, 100):
-        found = ops.mentioned_terms(texts, terms, seed=seed).collect()
-        assert len(found) == len(want) and {tuple(r) for r in found} == want
+        for most in (1_000_000, 0):
+            found = ops.mentioned_terms(texts, terms, seed=seed, broadcast_terms=most).collect()
+            assert len(found) == len(want) and {tuple(r) for r in found} == want
     assert ops.mentioned_terms(texts, terms.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("most", [1_000_000, 0])
+def test_runs_of_texts_are_never_broadcast(spark, sf_small, most):
+    posts = plans.posts(spark, sf_small)
+    names = posts.selectExpr("lower(user_screen_name) AS term").dropna().distinct()
+    found = ops.mentioned_terms(posts.select("tweetid", "tweet_text"), names, broadcast_terms=most)
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    for at, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            end = next((i for i in range(at + 1, len(plan)) if depth[i] <= depth[at]), len(plan))
+            assert not any("tweet_text" in below for below in plan[at:end]), "\n".join(plan)
