@@ -8,16 +8,14 @@ pair costs one partial row per task rather than one shuffled row per basket.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skein.operators.relational import rank_in_groups, top_k_per_group
+from skein.operators.relational import lookup_join, rank_in_groups, top_k_per_group
 from skein.session import ensure_checkpoint_dir
 from skein.sources.delimited import split_fields
 
-RULE_SCHEMA = "antecedent array<string>, consequent string, baskets bigint, confidence double, lift double"
 STRIPE_TYPE = T.MapType(T.StringType(), T.LongType())
 
 
@@ -179,6 +177,37 @@ def generate_baskets(spark, vocabulary: list[str], n: int = 200, low: int = 2, h
                  .select(bid.alias("basket_id"), F.array_distinct(draws).alias("items")))
 
 
+def frequent_sets(baskets: DataFrame, least: int, items: str = "items") -> DataFrame:
+    """``(set, baskets)``: all sets of items that ``least`` baskets or more hold together.
+
+    Sets list their items in ascending order and grow by one item a round.  A
+    row stands for a basket that holds a frequent set, with the basket's later
+    items that are frequent together with the set, so each round counts only
+    extensions of frequent sets, and no task holds more than single baskets
+    and the counts.
+    """
+    spark = baskets.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = baskets.select(F.array().cast("array<string>").alias("set"),
+                          F.array_sort(F.array_distinct(items)).alias("rest"))
+    found = spark.createDataFrame([], "set array<string>, baskets bigint")
+    while True:
+        counts = (rows.select("set", F.explode("rest").alias("item")).groupBy("set", "item")
+                      .agg(F.count(F.lit(1)).alias("baskets")).filter(F.col("baskets") >= least).checkpoint())
+        found = found.unionByName(counts.select(F.array_append("set", F.col("item")).alias("set"), "baskets"))
+        kept = counts.groupBy("set").agg(F.array_sort(F.collect_list("item")).alias("kept")).filter(F.size("kept") > 1)
+        open_sets = kept.count()
+        if open_sets == 0:
+            return found
+        # The outer form keeps Spark from intersecting a second time to drop empty lists.
+        rest = (lookup_join(rows, kept, ["set"], size=open_sets)
+                .select("set", F.array_intersect("kept", "rest").alias("_all"))
+                .select("set", "_all", F.posexplode_outer("_all").alias("_at", "_item")))
+        rows = (rest.filter(F.col("_at") + 1 < F.size("_all"))
+                    .select(F.array_append("set", F.col("_item")).alias("set"),
+                            F.slice("_all", F.col("_at") + 2, F.size("_all")).alias("rest")).checkpoint())
+
+
 def association_rules(baskets: DataFrame, items: str = "items", min_baskets: int = 10,
                       one_in: int = 500, min_confidence: float = 0.1) -> DataFrame:
     """``(antecedent, consequent, baskets, confidence, lift)``: which items bring which others.
@@ -187,14 +216,14 @@ def association_rules(baskets: DataFrame, items: str = "items", min_baskets: int
     at least one in ``one_in`` hold it.  Each of its items is the consequent
     of one rule, the others its antecedent in ascending order.
     """
-    sets = baskets.select(F.array_distinct(items).alias("items"))
-    n = sets.count()
-    if n == 0:
-        return sets.sparkSession.createDataFrame([], RULE_SCHEMA)
-    least = max(min_baskets, -(-n // one_in))
-    # Half a basket less keeps the share from rounding up to the next count.
-    model = FPGrowth(minSupport=min(1.0, (least - 0.5) / n), minConfidence=min_confidence).fit(sets)
-    rules = model.associationRules.filter(F.round(F.col("support") * n) >= least)
-    return rules.select(F.array_sort("antecedent").alias("antecedent"),
-                        F.col("consequent")[0].alias("consequent"),
-                        F.round(F.col("support") * n).cast("long").alias("baskets"), "confidence", "lift")
+    n = baskets.count()
+    sets = frequent_sets(baskets, max(min_baskets, -(-n // one_in)), items)
+    rules = (sets.filter(F.size("set") > 1).select("set", "baskets", F.explode("set").alias("consequent"))
+                 .withColumn("antecedent", F.array_remove("set", F.col("consequent"))))
+    before = sets.select(F.col("set").alias("antecedent"), F.col("baskets").alias("_before"))
+    alone = sets.filter(F.size("set") == 1).select(F.col("set")[0].alias("consequent"), F.col("baskets").alias("_alone"))
+    return (rules.join(before, "antecedent").join(alone, "consequent")
+                 .withColumn("confidence", F.col("baskets") / F.col("_before"))
+                 .filter(F.col("confidence") >= min_confidence)
+                 .select("antecedent", "consequent", "baskets", "confidence",
+                         (F.col("confidence") / (F.col("_alone") / F.lit(n))).alias("lift")))

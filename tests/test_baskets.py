@@ -157,6 +157,13 @@ def test_association_rules_against_enumeration(spark):
         assert (r.baskets, r.confidence, r.lift) == pytest.approx(want[tuple(r.antecedent), r.consequent])
 
 
+def test_item_sets_of_every_size(spark):
+    rows = [(list("abcde"),)] * 4 + [(list("edcb") + ["b", "x"],)] * 3 + [([],), (None,)]
+    baskets = spark.createDataFrame(rows, "items array<string>")
+    found = {tuple(r["set"]): r["baskets"] for r in ops.frequent_sets(baskets, 4).collect()}
+    assert found == {s: 4 if "a" in s else 7 for n in range(1, 6) for s in combinations("abcde", n)}
+
+
 def test_pairs_of_a_very_long_basket(spark):
     """Three thousand items give 4.5 million pairs without a row that holds them all."""
     basket = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(3000)),
