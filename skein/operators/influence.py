@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skein.operators.relational import lookup_join
+from skein.operators.relational import BROADCAST_ROWS
 from skein.session import ensure_checkpoint_dir
 
 
@@ -30,20 +31,28 @@ def account_influence(posts: DataFrame, user_col: str = "userid", to_col: str =
     both sides, account by account, which tells when the relative error is
     below ``tolerance`` and gives the rest without running it.
     """
-    ensure_checkpoint_dir(posts.sparkSession)
-    replies = posts.filter(F.col(to_col) != F.col(user_col))
-    links = (replies.groupBy(F.col(user_col).alias("source"), F.col(to_col).alias("target"))
-                    .agg(F.count_distinct(id_col).alias("n")).checkpoint())
-    sent = links.groupBy("source").agg(F.sum("n").alias("sent"), F.count(F.lit(1)).alias("targets"))
-    senders = sent.count()
-    onward = sent.select(F.col("source").alias("target"), F.col("targets").alias("onward"))
-    shares = (lookup_join(links, sent, ["source"], frequency="targets", size=senders)
-              .select("source", "target", (damping * F.col("n") / F.col("sent")).alias("share")))
-    shares = lookup_join(shares, onward, ["target"], "left", size=senders).checkpoint()
+    spark = posts.sparkSession
+    ensure_checkpoint_dir(spark)
+    # The rounds know accounts by number: names would be most of what they move.
+    accounts = (posts.select(F.explode(F.array(user_col, to_col)).alias("userid"))
+                     .filter(F.col("userid").isNotNull()).distinct()
+                     .withColumn("account", F.monotonically_increasing_id()).checkpoint())
+    few = accounts.count() <= BROADCAST_ROWS
+    replies = (posts.filter(F.col(to_col) != F.col(user_col))
+                    .groupBy(F.col(user_col).alias("_from"), F.col(to_col).alias("_to"))
+                    .agg(F.count_distinct(id_col).alias("n")))
+    links = (replies.join(accounts.select(F.col("userid").alias("_from"), F.col("account").alias("source")), "_from")
+                    .join(accounts.select(F.col("userid").alias("_to"), F.col("account").alias("target")), "_to")
+                    .select("source", "target", "n").checkpoint())
+    sent = links.groupBy("source").agg(F.sum("n").alias("sent"))
+    # Kept where each round looks for them, so that only gains move.
+    shares = (links.join(sent, "source")
+                   .select("source", "target", (damping * F.col("n") / F.col("sent")).alias("share"))
+                   .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "source")
+                   .sortWithinPartitions("source").persist(StorageLevel.MEMORY_AND_DISK))
 
     def arriving(weight: Column, links: DataFrame) -> DataFrame:
-        return links.groupBy("target").agg(F.sum(weight).alias("gain"),
-                                           F.first("onward").alias("onward")).checkpoint()
+        return links.groupBy("target").agg(F.sum(weight).alias("gain")).checkpoint()
 
     rounds = [arriving(F.col("share"), shares)]
     while True:
@@ -59,17 +68,15 @@ def account_influence(posts: DataFrame, user_col: str = "userid", to_col: str =
                     break
         if len(rounds) >= max_rounds:
             raise InfluenceDidNotSettle(f"not within {tolerance} after {max_rounds} rounds")
-        passed = (rounds[-1].filter(F.col("onward").isNotNull())
-                  .select(F.col("target").alias("source"), "gain", F.col("onward").alias("targets")))
+        passed = rounds[-1].select(F.col("target").alias("source"), "gain")
         rounds.append(arriving(F.col("share") * F.col("gain"),
-                               lookup_join(shares, passed, ["source"], frequency="targets", size=senders)))
+                               shares.join(F.broadcast(passed) if few else passed.hint("merge"), "source")))
+    shares.unpersist()
 
-    accounts = (posts.select(F.explode(F.array(user_col, to_col)).alias("userid"))
-                     .filter(F.col("userid").isNotNull()).distinct())
-    received = links.groupBy(F.col("target").alias("userid")).agg(F.sum("n").alias("replies"))
-    gained = sums.select(F.col("target").alias("userid"),
+    received = links.groupBy(F.col("target").alias("account")).agg(F.sum("n").alias("replies"))
+    gained = sums.select(F.col("target").alias("account"),
                          (F.col("total") + F.col("now") * (least + most) / 2).alias("gain"))
-    raw = (accounts.join(gained, "userid", "left").join(received, "userid", "left")
+    raw = (accounts.join(gained, "account", "left").join(received, "account", "left")
                    .select("userid", (1 + F.coalesce("gain", F.lit(0.0))).alias("raw"),
                            F.coalesce("replies", F.lit(0)).alias("replies"))).checkpoint()
     mean = raw.agg(F.avg("raw")).first()[0] or 1.0

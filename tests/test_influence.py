@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
+from skein.operators import influence
 from skein.operators.influence import account_influence
 
 SCHEMA = "tweetid bigint, userid string, in_reply_to_userid string"
@@ -41,3 +44,18 @@ def test_matches_direct_solution(spark, rows):
 
 def test_no_posts(spark):
     assert account_influence(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+@pytest.mark.parametrize("few", [0, 200_000])
+def test_rounds_do_not_store_account_names(spark, monkeypatch, few):
+    """Long names are stored with the accounts and the result, not once more for each link and round."""
+    monkeypatch.setattr(influence, "BROADCAST_ROWS", few)
+    name = "concat_ws('', transform(sequence(1, 30), k -> sha2(concat(k, '-', {}), 256)))"
+    posts = spark.range(1200).selectExpr("id AS tweetid", name.format("id % 60") + " AS userid",
+                                         name.format("(id * id + id div 60) % 60") + " AS in_reply_to_userid")
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("part-*"))
+    before = size()
+    found = influence.account_influence(posts).collect()
+    assert sum(r.influence for r in found) == pytest.approx(60)
+    assert size() - before < 5 * sum(len(r.userid) for r in found)
