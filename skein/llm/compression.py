@@ -26,7 +26,6 @@ from skein.llm.common import split_words, text_slices
 BANDS = ((512, 0.25, 1.10), (1024, 0.25, 0.90), (4096, 0.20, 0.80), (16384, 0.17, 0.75),
          (float("inf"), 0.10, 0.72))
 Bands = tuple[tuple[float, float, float], ...]
-TRAINING_ROWS = 50_000
 # A fitted band takes so many good texts, and reaches so many deviations from their mean.
 LEAST_TEXTS = 30
 DEVIATIONS = 4
@@ -119,30 +118,31 @@ def length_class(sizes: np.ndarray) -> np.ndarray:
     return np.ceil(np.round(2 * np.log2(np.maximum(sizes, 1)), 9)).astype(np.int64) - 1
 
 
-def fit_bands(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Bands:
+def fit_bands(docs: DataFrame, labels: DataFrame) -> Bands:
     """Bands around the ratios of good texts, one for each class of lengths.
 
-    ``labels(doc_id, quality)`` holds 1 for good documents; at most
-    ``training_rows`` ids, chosen by a hash, are used, and equal texts count
-    once.  Lengths with few good texts keep the band of ``BANDS``, and so do
-    all of them without labels.
+    ``labels(doc_id, quality)`` holds 1 for good documents.  All of them are
+    used, and equal texts count once.  Lengths with few good texts keep the
+    band of ``BANDS``, and so do all of them without labels.
     """
-    good = (labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows))
+    good = labels.filter("quality = 1 AND doc_id IS NOT NULL").select("doc_id")
+    chosen = docs.filter("text <> ''").select("doc_id", "text")
 
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for part in text_slices(batch):
-                texts = [t.encode() for t in part.column("text").to_pylist() if t]
+                texts = [t.encode() for t in part.column("text").to_pylist()]
                 sizes = np.array([len(t) for t in texts], np.int64)
                 shares = [len(compressor.compress(t)) / len(t) for t in texts]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(length_class(sizes)), pa.array(sizes), pa.array(shares, pa.float64())],
-                    names=["class", "size", "ratio"])
+                    [part.column("doc_id"), pa.array(length_class(sizes)), pa.array(sizes),
+                     pa.array(shares, pa.float64())], names=["doc_id", "class", "size", "ratio"])
 
-    usual = (docs.select("doc_id", "text").join(F.broadcast(good), "doc_id").select("text")
-             .mapInArrow(ratios, "class long, size long, ratio double").distinct()
+    # Labels meet three numbers a text, so no text moves however many there are.
+    id_type = chosen.schema["doc_id"].dataType.simpleString()
+    usual = (chosen.mapInArrow(ratios, f"doc_id {id_type}, class long, size long, ratio double")
+             .join(good, "doc_id", "left_semi").select("class", "size", "ratio").distinct()
              .groupBy("class").agg(F.count(F.lit(1)).alias("n"), F.avg("ratio").alias("mean"),
                                    F.stddev("ratio").alias("deviation"))
              .filter(F.col("n") >= LEAST_TEXTS).collect())

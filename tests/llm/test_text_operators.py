@@ -79,6 +79,14 @@ def test_fitted_bands_reject_bad_texts_and_few_good_ones(spark, data_root):
     assert compression.fit_bands(docs, labels.limit(0)) == compression.BANDS
 
 
+def test_bands_use_all_labelled_texts(spark):
+    rows = [(i, " ".join(f"{i * j * j % 9973:04d}" for j in range(73 + i % 30))) for i in range(1, 61)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.range(200_000).selectExpr("id AS doc_id", "1 AS quality")
+    few = compression.fit_bands(docs, labels.filter("doc_id <= 60"))
+    assert compression.fit_bands(docs, labels) == few != compression.BANDS
+
+
 def test_compression_bands_and_measures(spark):
     rng = random.Random(3)
     words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(400)]
