@@ -132,12 +132,13 @@ def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         cells, nodes = table["cell"].to_numpy(), table["node"].to_numpy()
         part, same = table["part"].to_numpy(), table["same"].to_numpy()
         values = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, VALUES)
-        ends = np.searchsorted(cells, cells, side="right")
+        starts, ends = np.searchsorted(cells, cells), np.searchsorted(cells, cells, side="right")
+        clusters = ends - starts  # at each cell's start: its clusters so far
         root, links = np.arange(len(cells)), []
         left, apart = np.arange(len(cells)), 0
         while len(left):
             apart += 1
-            left = left[left + apart < ends[left]]
+            left = left[(left + apart < ends[left]) & (clusters[starts[left]] > 1)]
             right = left + apart
             open_ = (root[left] != root[right]) & (same[left] | (part[left] != part[right]))
             a, b = left[open_], right[open_]
@@ -148,8 +149,9 @@ def _candidate_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 a, b, agreed = a[alive], b[alive], agreed[alive]
             for i, j in zip(a, b):
                 if root[i] != root[j]:
-                    group = slice(np.searchsorted(cells, cells[i]), ends[i])
+                    group = slice(starts[i], ends[i])
                     root[group][root[group] == root[j]] = root[i]
+                    clusters[starts[i]] -= 1
                     links.append((nodes[i], nodes[j]))
         found = np.array(links, np.int64).reshape(-1, 2)
         yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["u", "v"])

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -178,6 +179,24 @@ def test_join_of_short_texts_in_batches_of_their_own(spark):
     assert {r.doc_id for r in ngram_join.keep_first_of_class(alone).collect()} == {1, 2, 4}
 
 
+def test_connected_texts_are_not_compared_again():
+    def seconds(other_texts):
+        n = 8000
+        signatures = np.zeros((n, ngram_join.VALUES), np.uint16)
+        signatures[n - other_texts:] = 1 + np.arange(other_texts)[:, None]
+        batch = pa.RecordBatch.from_pydict({
+            "cell": np.zeros(n, np.int64), "node": np.arange(n), "part": np.zeros(n, np.int32),
+            "same": np.ones(n, bool), "signature": pa.array([row.tobytes() for row in signatures], pa.binary())})
+        start = time.process_time()
+        links = pa.Table.from_batches(ngram_join._candidate_links(iter([batch])))
+        took = time.process_time() - start
+        assert links.num_rows == n - 1 - other_texts
+        return took
+
+    # A single text apart from the rest has to be compared with each of them.
+    assert 2 * seconds(0) < seconds(1)
+
+
 def test_pruning_bounds():
     assert ngram_join.least_agreements(32) < 0.8 * 32 < 32
     assert ngram_join.least_agreements(128) / 128 > ngram_join.least_agreements(32) / 32
