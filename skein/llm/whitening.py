@@ -32,6 +32,8 @@ TOLERANCE = 1e-13
 RANK_SHARE = 1e-12
 PROBE_STEPS = 12
 MOST_ROUNDS = 500
+# Numbers that one task multiplies in each pass; with fewer, starting the task takes longer than its work.
+TASK_CELLS = 1 << 20
 
 
 class ComponentsNotCertified(RuntimeError):
@@ -162,6 +164,7 @@ def fit_whitening(vectors: DataFrame, vector: str = "vector", wanted: int = COMP
 
     Entries are whole numbers or fractions; their mean is taken off before
     anything is multiplied, so a large common offset costs no precision.
+    Small partitions are put together first, since every pass starts a task for each.
     """
     dim = vectors.select(F.size(vector)).first()
     if dim is None or dim[0] < 1:
@@ -170,7 +173,8 @@ def fit_whitening(vectors: DataFrame, vector: str = "vector", wanted: int = COMP
     sums = vectors.agg(F.count(F.lit(1)).alias("n"), F.array(*[
         F.avg(F.get(vector, F.lit(i))) for i in range(dim)]).alias("mean")).first()
     n, base = sums["n"], np.floor(np.array(sums["mean"], dtype=float))
-    blocks = (vectors.select(F.col(vector).cast("array<double>")).mapInArrow(_pack, "n long, block binary").rdd
+    blocks = (vectors.select(F.col(vector).cast("array<double>")).coalesce(max(1, math.ceil(n * dim / TASK_CELLS)))
+              .mapInArrow(_pack, "n long, block binary").rdd
               .map(lambda row: np.frombuffer(row["block"]).reshape(row["n"], -1) - base)
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skein.llm import whitening
 
@@ -44,6 +45,24 @@ def test_odd_vectors_have_no_rows_and_flat_directions_no_component(spark):
     assert whitened(spark, [], 32) == []
 
 
+def test_passes_over_few_vectors_take_one_task_each(spark):
+    entries = F.transform(F.sequence(F.lit(1), F.lit(60)), lambda i: F.pmod(F.hash("id", i), F.lit(100)))
+    vectors = spark.range(0, 400, 1, 40).select(entries.alias("vector"))
+    context = spark.sparkContext
+    context.setJobGroup("whitening-passes", "fit over 40 partitions")
+    try:
+        assert len(whitening.fit_whitening(vectors, wanted=8).eigenvalues) == 8
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup("whitening-passes")
+              for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [tracker.getStageInfo(stage).numTasks for stage in stages]
+    assert len(tasks) > 20
+    # Counting the vectors reads all partitions; the passes don't.
+    assert sum(n > 1 for n in tasks) <= 3
+
+
 @pytest.mark.parametrize("values", [
     np.linspace(66, 58, 80),                     # hardly any gap
     10.0 ** -np.arange(80),                      # falls fast
