op8_personal_data: search only from digits on, and only texts that have any

Symptom: op8_personal_data spends about 90 % of its CPU time in Python, 178 to 219 seconds a GB.
Evidence: the patterns for network addresses and cards took 3.2 of 3.6 profiled seconds; they looked back before each character instead of skipping to the next digit, in both passes over the texts.
Fix: both patterns name the digit first, and a vectorised test leaves out texts without a digit or an at sign, which can hold no entry.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 412 -> 250 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2411 -> 699 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 264 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,11 +35,12 @@ LEAST_PROBABILITY = 0.9
 ROUNDS = 10
 
 # None of these can start inside a run of digits, and none gives characters
-# back, so the time stays in proportion to the text.
+# back, so the time stays in proportion to the text.  Each names its first
+# character before it looks back, so the search skips to the next such character.
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
-CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
+IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++")
+CARD = re.compile(r"[0-9](?<![0-9][0-9])(?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CLUE = re.compile(r"[0-9@]\S*")
 DIGITS = re.compile(r"[0-9]+")
@@ -157,11 +159,16 @@ def _links(text: str, words: list[tuple[int, int]]) -> list[tuple[int, int, int]
     return links
 
 
+def _searched(texts: pa.Array) -> list[str]:
+    """The texts; those without a digit or an at sign hold no entry and come as empty ones."""
+    return pc.if_else(pc.match_substring_regex(texts, "[0-9@]"), texts, "").to_pylist()
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
     for batch in batches:
         for part in text_slices(batch):
-            for text in part.column("text").to_pylist():
+            for text in _searched(part.column("text")):
                 _, words, labels = labelled_words(text)
                 counts.update((f"shape {shape(text, a, b)}", 0, label) for (a, b), label in zip(words, labels))
                 counts.update((f"link {kind}", labels[i], labels[j]) for i, j, kind in _links(text, words))
@@ -275,7 +282,7 @@ def _with_rare_shapes(docs: DataFrame, shapes: DataFrame, field: Field) -> DataF
         for batch in batches:
             for part in text_slices(batch):
                 pairs = [(key, f"shape {name}")
-                         for key, text in zip(part.column("text_hash").to_pylist(), part.column("text").to_pylist())
+                         for key, text in zip(part.column("text_hash").to_pylist(), _searched(part.column("text")))
                          for name in {shape(text, a, b) for a, b in clue_words(text)} - known]
                 yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in pairs], pa.int64()),
                                                   pa.array([p[1] for p in pairs], pa.string())],
@@ -323,7 +330,7 @@ def find_personal_data(docs: DataFrame, most_shapes: int = MOST_SHAPES) -> DataF
         for batch in batches:
             for part in text_slices(batch):
                 rows = []
-                texts = part.column("text").to_pylist()
+                texts = _searched(part.column("text"))
                 joined = part.column("rare").to_pylist() if "rare" in part.schema.names else [None] * len(texts)
                 for text, counted in zip(texts, joined):
                     rare = {c["what"].removeprefix("shape "): field.potential(np.array(c["labels"]))

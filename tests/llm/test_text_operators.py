@@ -7,10 +7,12 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import time
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
@@ -122,6 +124,23 @@ def test_personal_data_patterns():
     assert personal_data.pattern_spans(long) == []
 
 
+def test_texts_without_digits_are_not_searched(monkeypatch):
+    searched = []
+    monkeypatch.setattr(personal_data, "labelled_words", lambda text: searched.append(text) or ([], [], []))
+    texts = ["no entry", "ask a@b.example", None, "in 1999", "Arabic digits \u0661\u0662", ""]
+    list(personal_data._count(iter([pa.RecordBatch.from_pydict({"text": texts})])))
+    assert searched == ["", "ask a@b.example", "", "in 1999", "", ""]
+
+
+def test_numbers_are_found_from_their_first_digit_on():
+    rng = np.random.default_rng(4)
+    texts = ["".join(rng.choice(list("0123456789.. -a"), 40)) for _ in range(3000)]
+    for pattern, plain in ((personal_data.IP, r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"),
+                           (personal_data.CARD, r"(?<![0-9])[0-9](?:[ -]?[0-9])+")):
+        assert all([m.span() for m in pattern.finditer(text)] == [m.span() for m in re.finditer(plain, text)]
+                   for text in texts)
+
+
 def test_field_finds_damaged_entries_by_their_repetition(spark):
     rows = [(i, f"write to 4111111111111111 or 10.0.0.{i % 250} in {1900 + i % 90}") for i in range(300)]
     rows.append((999, "sent from 10.0.0.777 today"))
