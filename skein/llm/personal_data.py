op8_personal_data: label the words of many texts at once

Symptom: the second pass of op8_personal_data takes a third more time than the first, though both read the same texts.
Evidence: in a profile of that pass, 0.43 of 1.19 s went into message passing on arrays of about two words, set up anew for each text that has a digit.
Fix: the words of all texts in a slice of 1 MB are labelled together; links still join words of one text only, so each word keeps its label.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 412 -> 250 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2411 -> 699 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 34 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 264 -> 210 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -16,6 +16,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import ChainMap, Counter
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,8 @@ LEAST_SECRET = 8
 CODE_RUNS = 6
 # Linked words whose messages are computed at once.
 LINK_BLOCK = 50_000
+# Text whose words are labelled at once.
+FIELD_BYTES = 1 << 20
 EDGES = "\"'.,;:!?#$%&*|"
 
 Span = tuple[str, int, int]
@@ -220,7 +223,7 @@ class Field:
         ``rare`` has the potentials of shapes that the field does not hold.
         """
         known = ChainMap(self.shapes, rare or {})
-        own = np.stack([known.get(s, self.unknown) for s in shapes])
+        own = np.reshape([known.get(s, self.unknown) for s in shapes], (-1, len(self.unknown)))
         if links:
             a, b, kind = np.array(links).T
             source, target = np.concatenate([a, b]), np.concatenate([b, a])
@@ -240,13 +243,27 @@ class Field:
         own = np.exp(own - own.max(1, keepdims=True))
         return own / own.sum(1, keepdims=True)
 
+    def text_beliefs(self, texts: list[str], words: list[list[tuple[int, int]]],
+                     rare: dict[str, np.ndarray] | None = None) -> list[np.ndarray]:
+        """Label probabilities of the clue words of each text, computed for all texts at once."""
+        ends = list(accumulate(map(len, words), initial=0))
+        shapes = [shape(text, a, b) for text, found in zip(texts, words) for a, b in found]
+        links = [(first + i, first + j, kind) for text, found, first in zip(texts, words, ends)
+                 for i, j, kind in _links(text, found)]
+        beliefs = self.beliefs(shapes, links, rare)
+        return [beliefs[first:last] for first, last in pairwise(ends)]
+
 
 def field_spans(text: str, field: Field, spans: list[Span], words: list[tuple[int, int]],
-                rare: dict[str, np.ndarray] | None = None) -> list[Span]:
-    """Entries that only the random field finds; neighbouring words of one kind are one entry."""
+                beliefs: np.ndarray | None = None) -> list[Span]:
+    """Entries that only the random field finds; neighbouring words of one kind are one entry.
+
+    ``beliefs`` are the words' label probabilities, if they are known.
+    """
     if not words:
         return []
-    beliefs = field.beliefs([shape(text, a, b) for a, b in words], _links(text, words), rare)
+    if beliefs is None:
+        beliefs = field.text_beliefs([text], [words])[0]
     taken = sorted((a, b) for _, a, b in spans)
     starts = [a for a, _ in taken]
     ends = np.maximum.accumulate([b for _, b in taken]) if taken else []
@@ -328,15 +345,16 @@ def find_personal_data(docs: DataFrame, most_shapes: int = MOST_SHAPES) -> DataF
         from pyspark.sql.pandas.types import to_arrow_schema
         kinds = to_arrow_schema(FOUND)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, most_bytes=FIELD_BYTES):
                 rows = []
                 texts = _searched(part.column("text"))
                 joined = part.column("rare").to_pylist() if "rare" in part.schema.names else [None] * len(texts)
-                for text, counted in zip(texts, joined):
-                    rare = {c["what"].removeprefix("shape "): field.potential(np.array(c["labels"]))
-                            for c in counted or ()}
-                    spans, words = pattern_spans(text), clue_words(text)
-                    added = field_spans(text, field, spans, words, rare)
+                rare = {c["what"].removeprefix("shape "): field.potential(np.array(c["labels"]))
+                        for counted in joined for c in counted or ()}
+                clues = [clue_words(text) for text in texts]
+                for text, words, beliefs in zip(texts, clues, field.text_beliefs(texts, clues, rare)):
+                    spans = pattern_spans(text)
+                    added = field_spans(text, field, spans, words, beliefs)
                     every = sorted([(LABELS.index(s[0]), *s[1:], True) for s in spans]
                                    + [(LABELS.index(s[0]), *s[1:], False) for s in added])
                     rows.append({"found": [{"kind": LABELS[k], "start": a, "end": b, "by_pattern": p}

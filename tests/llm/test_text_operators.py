@@ -198,6 +198,20 @@ def test_messages_pass_over_long_distances():
     assert alone[0].argmax() == 0 and linked[0].argmax() == 3
 
 
+def test_texts_labelled_together_do_not_touch_each_other():
+    links = [("link 1", a, b, 100 if a == b else 1) for a in range(5) for b in range(5)]
+    field = personal_data.Field([*links, ("shape <4>", 0, 3, 100), ("shape <4>a", 0, 0, 8), ("shape <4>a", 0, 3, 6)])
+    # Made-up numbers; the same ones come in several texts.
+    texts = ["1234 and then 1234x", "", "1234x", "no entry", "1234x, later 1234x or 77"]
+    words = [personal_data.clue_words(text) for text in texts]
+    together = field.text_beliefs(texts, words)
+    assert [len(found) for found in together] == [2, 0, 1, 0, 3]
+    assert all(np.array_equal(found, field.text_beliefs([text], [clues])[0])
+               for text, clues, found in zip(texts, words, together))
+    assert together[0][1].argmax() == 3 and together[2][0].argmax() == 0
+    assert field.text_beliefs([], []) == []
+
+
 def test_wavelet_matrix_answers_like_the_list():
     rng = np.random.default_rng(2)
     for n in (0, 1, 700, 9000):
